@@ -307,3 +307,23 @@ def recent_aggregates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 def key_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, source: str = "stock",
                key: str = "QOVRA") -> DataFrame:
     return V.key_series(A.minute_aggregates(_silver(spark, data_dir)), as_of, source, key)
+
+
+def export_results(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Export alerts, DQ results, evaluation runs and the comparison as CSV folders with a header.
+
+    ``out_dir`` defaults to a new run folder under the session's shared folder.
+    """
+    from ..session import new_run_dir
+    from ..sources.sinks import export_csv
+
+    target = out_dir or new_run_dir(spark, "export")
+    tables = {
+        "alerts": _alerts(spark, data_dir),
+        "dq_results": _dq(spark, data_dir),
+        "evaluation_runs": read_history(spark, data_dir, "evaluation_history"),
+        "stream_batch_comparison": reconcile_stream_batch(spark, data_dir, as_of),
+    }
+    counts = [(name, export_csv(df, f"{target.rstrip('/')}/{name}")) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint")

@@ -113,3 +113,14 @@ HISTORY_SCHEMAS = {
     "evaluation_history": EVALUATION_SCHEMA,
     "metric_history": METRIC_SCHEMA,
 }
+
+GOLD_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("avg_value", T.DoubleType()),
+    T.StructField("min_value", T.DoubleType()),
+    T.StructField("max_value", T.DoubleType()),
+    T.StructField("last_updated_ts", T.TimestampType()),
+])

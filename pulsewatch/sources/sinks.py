@@ -33,7 +33,13 @@ def _local(path: str) -> str | None:
 def table_exists(spark: SparkSession, path: str) -> bool:
     local = _local(path)
     if local is not None:
-        return os.path.isdir(local) and any(not n.startswith(("_", ".")) for n in os.listdir(local))
+        if not os.path.isdir(local):
+            return False
+        for root, dirs, files in os.walk(local):
+            dirs[:] = [d for d in dirs if not d.startswith(("_", "."))]
+            if any(f.endswith(".parquet") for f in files):
+                return True
+        return False
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -87,6 +93,8 @@ def upsert_by_key(df: DataFrame, path: str, keys: Sequence[str], partition_by: S
     rows = df.dropDuplicates(list(keys)).persist()
     try:
         n = rows.count()
+        if n == 0:
+            return 0
         existing = read_table(spark, path)
         if existing is None:
             rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
