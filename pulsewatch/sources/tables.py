@@ -17,10 +17,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing payloads is the costliest per-row step; a landed table stored as
+    one large row group would otherwise be parsed by a single task.  Large
+    inputs split into many more partitions than cores and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The landed message topic: ``key, value, topic, partition, offset, timestamp``."""
     df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields])
+    return spread_small_scan(df)
 
 
 def read_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
