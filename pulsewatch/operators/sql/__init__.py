@@ -1,7 +1,12 @@
 """Plain SQL statements of what some queries return, for checking them with DuckDB.
 
 Each file is named after the query it states and reads the stored tables
-under their own names (``alert_history``, ``dq_history``, ...).
+under their own names (``raw_messages``, ``alert_history``, ...).  A line
+``-- @include NAME`` is replaced by the shared prefix in ``NAME.sql``
+(files starting with ``_`` are such prefixes, not statements).  Header lines
+``-- unchecked: a, b`` name query columns the statement leaves out (write
+times), and ``-- digits: n`` asks for doubles compared to ``n`` decimals
+because the engines round differently.
 """
 
 from __future__ import annotations
@@ -9,9 +14,39 @@ from __future__ import annotations
 from importlib import resources
 
 
-def statement(name: str) -> str:
+def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def statement(name: str) -> str:
+    lines = []
+    for line in _read(name).splitlines():
+        if line.startswith("-- @include "):
+            lines.append(_read(line[len("-- @include "):].strip()))
+        else:
+            lines.append(line)
+    return "\n".join(lines)
+
+
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
+
+
+def unchecked_columns(name: str) -> list[str]:
+    for line in _read(name).splitlines():
+        if line.startswith("-- unchecked:"):
+            return [c.strip() for c in line.split(":", 1)[1].split(",") if c.strip()]
+    return []
+
+
+def digits(name: str) -> int:
+    for line in _read(name).splitlines():
+        if line.startswith("-- digits:"):
+            return int(line.split(":", 1)[1])
+    return 6
+
+
+def exact() -> list[str]:
+    """Statements whose result equals the query's, column for column, at 6 decimals."""
+    return [n for n in available() if not unchecked_columns(n) and digits(n) >= 6]
