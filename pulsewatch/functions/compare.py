@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -18,7 +19,7 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(v)
@@ -30,7 +31,7 @@ def _norm(v, digits: int):
 def normalized_rows(df: pd.DataFrame, digits: int = 6, ordered: bool = False) -> list[tuple]:
     rows = []
     for rec in df.itertuples(index=False):
-        rows.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "__len__") and pd.isna(x))
+        rows.append(tuple(_norm(None if (not isinstance(x, (list, tuple, np.ndarray, str, bytes)) and pd.isna(x))
                                 else x, digits) for x in rec))
     if not ordered:
         rows.sort(key=lambda r: tuple((x is None, str(x)) for x in r))
