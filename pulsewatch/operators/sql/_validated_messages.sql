@@ -1,6 +1,6 @@
 -- Shared prefix: every distinct message with its first failed validation rule
 -- (reason) and the silver fields of valid ones.  Continued by each statement.
-WITH msg AS (
+WITH RECURSIVE msg AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
   FROM raw_messages
 ), txt AS (
