@@ -1,4 +1,5 @@
 -- unchecked: computed_ts
+-- layout: window_start, source, key, count, avg_value, min_value, max_value, computed_ts:TIMESTAMP
 -- @include _validated_messages
 SELECT time_bucket(INTERVAL 1 MINUTE, event_ts) AS window_start, source, key, count(*) AS count,
        avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value

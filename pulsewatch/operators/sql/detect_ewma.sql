@@ -1,4 +1,5 @@
 -- unchecked: alert_id, details_json, created_ts
+-- layout: alert_id:VARCHAR, source, key, event_id, event_ts, window_start, window_end, metric_name, actual_value, expected_value, score, anomaly_type, details_json:VARCHAR, created_ts:TIMESTAMP, method, model_version, severity_score
 -- @include _validated_messages
 , ewma_in AS (
   SELECT event_id, source, key, event_ts, value FROM silver

@@ -1,4 +1,5 @@
 -- unchecked: error_message
+-- layout: rank, message_ts, event_id, source, error_type, error_message:VARCHAR, kafka_topic, kafka_partition, kafka_offset
 -- @include _validated_messages
 , d AS (
   SELECT "timestamp" AS message_ts,

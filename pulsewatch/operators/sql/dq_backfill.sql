@@ -1,4 +1,5 @@
 -- unchecked: run_id, details_json, created_ts
+-- layout: run_id:VARCHAR, window_start, window_end, source, check_name, status, total_rows, failed_rows, details_json:VARCHAR, created_ts:TIMESTAMP
 -- @include _validated_messages
 , dq_rows AS (
   SELECT time_bucket(INTERVAL 5 MINUTE, event_ts) AS window_start, source, event_id, event_ts, ingest_ts, key, value
