@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ..config import DETECTOR_METHODS, METHOD_ALL, SOURCES, SourceSpec
 from ..functions.ids import stable_uuid
-from ..functions.timefn import MICROS_PER_SECOND, floor_ts, parse_instant, seconds_between
+from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant
 from .quality import window_grid
+from .quantiles import exact_quantiles
+from .rollup import LATENCY_QUANTILES
 
 
 def ground_truth(silver: DataFrame) -> DataFrame:
@@ -74,6 +76,13 @@ def _method_grid(grid: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     return grid.select("*", F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"))
 
 
+def _volume(rows: DataFrame, group_cols) -> DataFrame:
+    """Rows (``throughput_events``) and exact latency quantiles per group."""
+    lat = rows.withColumn("latency_us", micros_between(F.col("ingest_ts"), F.col("event_ts")))
+    return (exact_quantiles(lat, group_cols, "latency_us", LATENCY_QUANTILES, MICROS_PER_SECOND)
+            .withColumnRenamed("n_rows", "throughput_events").drop("n_values"))
+
+
 def evaluate_windows(silver: DataFrame, alerts: DataFrame, start, end, window_minutes: int,
                      sources: tuple[SourceSpec, ...] = SOURCES,
                      methods: tuple[str, ...] = DETECTOR_METHODS) -> DataFrame:
@@ -87,11 +96,7 @@ def evaluate_windows(silver: DataFrame, alerts: DataFrame, start, end, window_mi
         return df.where(in_range).withColumn("window_start", floor_ts(F.col("event_ts"), width))
 
     rows = windowed(silver.select("source", "event_ts", "ingest_ts"))
-    lat = seconds_between(F.col("ingest_ts"), F.col("event_ts"))
-    volume = rows.groupBy("window_start", "source").agg(
-        F.count(F.lit(1)).alias("throughput_events"),
-        F.percentile(lat, F.array(F.lit(0.5), F.lit(0.95))).alias("_q"),
-    )
+    volume = _volume(rows, ["window_start", "source"])
     truth = windowed(ground_truth(silver)).select("window_start", "source", "event_id")
     truth = truth.select("*", F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"))
     pred = windowed(_predictions(alerts, methods)).select("window_start", "source", "method", "event_id")
@@ -105,7 +110,7 @@ def evaluate_windows(silver: DataFrame, alerts: DataFrame, start, end, window_mi
         "window_start", "window_end", "source", "method",
         F.coalesce(F.col("throughput_events"), zero).alias("throughput_events"),
         (F.coalesce(F.col("throughput_events"), zero) / F.lit(float(width))).alias("eps"),
-        F.col("_q")[0].alias("latency_p50_seconds"), F.col("_q")[1].alias("latency_p95_seconds"),
+        "latency_p50_seconds", "latency_p95_seconds",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("gt_injected_count", "pred_alert_count", "tp", "fp", "fn")],
     )
     return _with_ratios(out)
@@ -120,9 +125,7 @@ def evaluate_detectors(silver: DataFrame, alerts: DataFrame, as_of, minutes: int
     lo, hi = start, end
     in_range = (F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi))
     rows = silver.where(in_range).select("source", "event_ts", "ingest_ts")
-    lat = seconds_between(F.col("ingest_ts"), F.col("event_ts"))
-    volume = rows.groupBy("source").agg(F.count(F.lit(1)).alias("throughput_events"),
-                                       F.percentile(lat, F.array(F.lit(0.5), F.lit(0.95))).alias("_q"))
+    volume = _volume(rows, ["source"])
     truth = ground_truth(silver).where(in_range).select("source", "event_id")
     truth = truth.select("*", F.explode(F.array(*[F.lit(m) for m in DETECTOR_METHODS])).alias("method"))
     pred = _predictions(alerts, DETECTOR_METHODS).where(in_range).select("source", "method", "event_id")
@@ -135,7 +138,7 @@ def evaluate_detectors(silver: DataFrame, alerts: DataFrame, as_of, minutes: int
         F.lit(lo).alias("window_start"), F.lit(hi).alias("window_end"), "source", "method",
         F.coalesce(F.col("throughput_events"), zero).alias("throughput_events"),
         (F.coalesce(F.col("throughput_events"), zero) / F.lit(secs)).alias("eps"),
-        F.col("_q")[0].alias("latency_p50_seconds"), F.col("_q")[1].alias("latency_p95_seconds"),
+        "latency_p50_seconds", "latency_p95_seconds",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("gt_injected_count", "pred_alert_count", "tp", "fp", "fn")],
     )
     return _with_ratios(out)

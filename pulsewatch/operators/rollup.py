@@ -13,10 +13,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefn import floor_instant, floor_ts, parse_instant, seconds_between, ts_literal
+from ..functions.timefn import (MICROS_PER_SECOND, floor_instant, floor_ts, micros_between, parse_instant,
+                                seconds_between, ts_literal)
+from .quantiles import exact_quantiles
 
 AGG_KEYS = ("window_start", "source", "key")
 
+# Output names of the exact ingest-latency quantiles and their levels.
+LATENCY_QUANTILES = {"latency_p50_seconds": 0.5, "latency_p95_seconds": 0.95}
+
 
 def minute_aggregates(silver: DataFrame, width_seconds: int = 60,
                       updated_col: str = "last_updated_ts") -> DataFrame:
@@ -59,16 +64,14 @@ def throughput(silver: DataFrame, minutes: int = 10) -> DataFrame:
 def latency_stats(silver: DataFrame, minutes: int = 10) -> DataFrame:
     """Exact, interpolated p50 and p95 ingest latency per source and window.
 
-    ``percentile`` keeps a window's distinct latencies in memory; for very
-    large windows use :func:`latency_quantiles_approx`.
+    The quantiles come from a distributed radix selection over microsecond
+    latencies (:func:`exact_quantiles`), so a busy window is never gathered
+    in one task.
     """
-    lat = latency_seconds(silver.select("source", "event_ts", "ingest_ts"))
-    return (
-        lat.groupBy("source", floor_ts(F.col("event_ts"), minutes * 60).alias("window_start"))
-        .agg(F.percentile("latency", F.array(F.lit(0.5), F.lit(0.95))).alias("q"))
-        .select("source", "window_start",
-                F.col("q")[0].alias("latency_p50_seconds"), F.col("q")[1].alias("latency_p95_seconds"))
-    )
+    lat = silver.select("source", floor_ts(F.col("event_ts"), minutes * 60).alias("window_start"),
+                        micros_between(F.col("ingest_ts"), F.col("event_ts")).alias("latency_us"))
+    return exact_quantiles(lat, ["source", "window_start"], "latency_us", LATENCY_QUANTILES,
+                           MICROS_PER_SECOND).drop("n_rows", "n_values")
 
 
 def latency_quantiles_approx(silver: DataFrame, minutes: int = 60, accuracy: int = 10000) -> DataFrame:
