@@ -23,6 +23,10 @@ from .frames import small_side, stored
 from .words import SPACED, Words, blocks, covered, ngrams, signed, split_words
 
 
+#: The end of a span that covers any text.
+_WHOLE = 1 << 40
+
+
 class SuffixAutomaton:
     """All substrings of the sequences added so far; each state knows the first owner of its substrings."""
 
@@ -186,6 +190,28 @@ def _owned(rows: list) -> pa.RecordBatch:
     return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["anchor", "content", "owner", "from_word", "to_word"])
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text a smaller id has: every window of theirs is repeated, so no automaton needs them."""
+    keys = docs.select("id", "text_key", F.struct(F.hash("text"), F.octet_length("text")).alias("more")).where("text is not null")
+    first = keys.groupBy("text_key", "more").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    return stored(keys.join(first, ["text_key", "more"]).where("id > first_id").select("id", "text_key").distinct(), "copies")
+
+
+def _merge_spans(batches):
+    """Join the spans of a document that touch or overlap."""
+    for batch in batches:
+        merged = []
+        for spans in batch.column("spans").to_pylist():
+            own = []
+            for a, b in sorted((s["a"], s["b"]) for s in spans):
+                if own and a <= own[-1]["b"]:
+                    own[-1]["b"] = max(own[-1]["b"], b)
+                else:
+                    own.append({"a": a, "b": b})
+            merged.append(own)
+        yield pa.record_batch([batch.column("id"), batch.column("text_key"), pa.array(merged, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))], ["id", "text_key", "removed_spans"])
+
+
 def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add a column ``deduplicated`` to every document: ``n_words``, ``n_removed`` and the remaining ``text``.
 
@@ -195,13 +221,17 @@ def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_co
     column ``deduplicated`` is replaced. Ids are integers.
     """
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key")).where("id is not null")
+    copies = _later_copies(named)
+    named = named.join(small_side(copies), ["id", "text_key"], "left_anti")
     anchors = stored(_shared_anchors(named, n), "anchors")
     pieces = _pieces(named.join(small_side(anchors, 8 * F.size("anchors")), "id"), n)
     contents = pieces.groupBy("anchor", "content").agg(F.min("id").alias("first_id"))
     owned = _first_owners(contents, n).withColumn("piece", F.xxhash64("anchor", "content")).select("piece", "owner", "from_word", "to_word")
     places = pieces.select(F.xxhash64("anchor", "content").alias("piece"), "id", "text_key", "start")
     spans = places.join(owned, "piece").where("owner < id").select("id", "text_key", (F.col("start") + F.col("from_word")).alias("a"), (F.col("start") + F.col("to_word")).alias("b"))
-    removed = stored(spans.distinct().groupBy("id", "text_key").agg(F.collect_list(F.struct("a", "b")).alias("removed_spans")), "spans")
+    merged = spans.groupBy("id", "text_key").agg(F.collect_list(F.struct("a", "b")).alias("spans")).mapInArrow(_merge_spans, "id long, text_key long, removed_spans array<struct<a:bigint,b:bigint>>")
+    whole = copies.select("id", "text_key", F.expr(f"array(named_struct('a', 0L, 'b', {_WHOLE}L))").alias("removed_spans"))
+    removed = stored(merged.unionAll(whole), "spans")
 
     out = docs.drop("deduplicated").withColumns({"_key_id": F.col(id_col).cast("long"), "_key_text": F.xxhash64(text_col)})
     removed = small_side(removed, 16 * F.size("removed_spans")).toDF("_key_id", "_key_text", "_spans")
@@ -214,8 +244,8 @@ def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_co
             for text, spans in zip(batch.column(text_col).to_pylist(), batch.column("_spans").to_pylist(), strict=True):
                 words = (text or "").encode().split()
                 counts.append(len(words))
-                if spans:
-                    a, b = (np.array([s[k] for s in spans]) for k in "ab")
+                if spans and len(words) >= n:
+                    a, b = (np.minimum([s[k] for s in spans], len(words)) for k in "ab")
                     words = [w for w, out in zip(words, covered(a, b - a, len(words)).tolist(), strict=True) if not out]
                 gone.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode())
