@@ -63,7 +63,7 @@ def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:
     """For each context limit: documents and tokens in all, documents that are cut, and tokens that remain."""
     spark: SparkSession = histogram.sparkSession
     wanted = F.broadcast(spark.createDataFrame([(n,) for n in sorted(set(limits))], "context_limit long"))
-    each = histogram.select("n_tokens", "n_docs", F.explode(F.array(*(F.lit(n) for n in sorted(set(limits))))).cast("long").alias("context_limit"))
+    each = histogram.select("n_tokens", "n_docs", F.explode(F.array(*(F.lit(n).cast("long") for n in sorted(set(limits))))).alias("context_limit"))
     sums = each.groupBy("context_limit").agg(
         F.sum("n_docs").alias("n_docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("n_tokens"),
         F.sum(F.when(F.col("n_tokens") > F.col("context_limit"), F.col("n_docs")).otherwise(0)).alias("n_cut"),
