@@ -82,9 +82,15 @@ def parse_messages(messages: DataFrame, sources: tuple[SourceSpec, ...] = SOURCE
         F.expr("CASE WHEN value IS NOT NULL AND is_valid_utf8(CAST(value AS STRING)) "
                "THEN CAST(value AS STRING) END").alias("payload_json"),
     )
+    # The parser stops after the first value, so the payload is parsed inside an array that something known follows:
+    # text after the object would break the frame or add a second element.
     staged = staged.withColumn(
-        "v", F.expr(f"CASE WHEN payload_json RLIKE {J.sql_literal(J.OBJECT_TEXT_PATTERN)} "
-                    "THEN try_parse_json(payload_json) END"))
+        "framed", F.expr(f"CASE WHEN payload_json RLIKE {J.sql_literal(J.OBJECT_TEXT_PATTERN)} "
+                         "THEN try_parse_json(concat('{\"p\":[', payload_json, '],\"end\":', length(payload_json), '}')) END"))
+    staged = staged.withColumn(
+        "v", F.expr("CASE WHEN try_variant_get(framed, '$.end', 'bigint') = length(payload_json) "
+                    "AND try_variant_get(framed, '$.p[1]', 'variant') IS NULL "
+                    "THEN try_variant_get(framed, '$.p[0]', 'variant') END"))
     staged = staged.select(
         "key_bytes", "value", "topic", "partition", "offset", "timestamp", "payload_json",
         F.col("v").isNotNull().alias("is_object"),

@@ -160,3 +160,13 @@ def test_dead_letter_republish_keeps_bytes(spark):
     out = jobs.I.dead_letter_messages(I.dead_letters_from_parsed(I.parse_messages(msgs))).collect()
     assert sorted((bytes(r.value) if r.value is not None else b"") for r in out) == sorted([b"\xff\xfe", b"{bad", b""])
     assert all(r.key is None for r in out)
+
+
+def test_text_after_the_object_is_invalid_json(spark):
+    """The payloads are made up for the test."""
+    from pulsewatch.operators.ingest import parse_messages
+
+    good = '{"event_id":"e1","source":"stock","event_ts":"2024-01-01T00:00:00Z","symbol":"A","price":1.5}'
+    ends = ["", " \n", " x", "}", ' {"a":1}', ', {"a":1}', ", null", "]", "],"]
+    rows = parse_messages(messages(spark, [good + end for end in ends])).orderBy("offset").collect()
+    assert [r.reason for r in rows] == [None, None] + ["invalid_json"] * 7
