@@ -1,12 +1,13 @@
 """Link documents whose word-shingle sets have a Jaccard similarity of at least a threshold, exactly.
 
 All sets are ordered alike: shingles found in few documents first. Two similar sets then share one of their
-first shingles (prefix filter), so only sets that do are compared. The sets to compare with one probe are
+first shingles, large ones several (prefix filter), so only sets that do are compared. The sets to compare with one probe are
 stored in a prefix tree; walking it counts the overlap of a shared path once and leaves a subtree as soon as the
 remaining lengths cannot reach the threshold.
 
 Equal sets are one set from the start. Sets are first compared with one leader per shingle, which connects groups of
-near copies without listing their pairs; only pairs still in different groups are compared after that.
+near copies without listing their pairs. Sets still in different groups are compared after that: pair by pair where a
+shingle has few holders, and block by block, one prefix tree against the sets of another block, where it has many.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from .words import SPACED_FOLDED, blocks, mix, ngrams, signed, split_words
 FREQUENT = 1 << 17
 #: Sets in one prefix tree.
 TREE_SETS = 64
+#: Sets in one block of a large group.
+BLOCK_SETS = 256
+#: Holders of a shingle up to which their pairs are listed.
+FEW = 16
 
 
 def _needed(percent: int, total):
@@ -30,6 +35,11 @@ def _needed(percent: int, total):
     return -(-percent * total // (100 + percent))
 
 
+def _shared_at_least(size):
+    """How many shingles of its prefix a set shares with any similar set whose prefix is as deep or deeper."""
+    return 1 + size // 20
+
+
 class PrefixTree:
     """Sets stored as paths of shingles; a node's run is shared by all sets below it."""
 
@@ -44,7 +54,7 @@ class PrefixTree:
         shared = min(len(first), len(last))
         differ = np.flatnonzero(first[depth:shared] != last[depth:shared])
         end = depth + int(differ[0]) if len(differ) else shared
-        largest = max(len(self.all[i]) for i in self.sets[low:high])
+        sizes = [len(self.all[i]) for i in self.sets[low:high]]
         children, at = [], low
         while at < high and len(self.all[self.sets[at]]) == end:
             at += 1
@@ -54,16 +64,17 @@ class PrefixTree:
             while at < high and self.all[self.sets[at]][end] == step:
                 at += 1
             children.append((begin, at))
-        return first[depth:end], end, largest, ended, [self._node(a, b, end) for a, b in children]
+        return first[depth:end], end, min(sizes), max(sizes), ended, [self._node(a, b, end) for a, b in children]
 
     def similar(self, probe: np.ndarray, percent: int) -> list[int]:
         """Indexes of the stored sets that reach the threshold with a probe of ascending shingles."""
         found, open_nodes = [], [(self.root, 0)] if self.root else []
         while open_nodes:
-            (run, depth, largest, ended, children), overlap = open_nodes.pop()
+            (run, depth, smallest, largest, ended, children), overlap = open_nodes.pop()
             at = np.minimum(np.searchsorted(probe, run), len(probe) - 1)
             overlap += int(np.count_nonzero(probe[at] == run))
-            if overlap + min(largest - depth, len(probe) - overlap) < _needed(percent, len(probe) + largest):
+            # Of the sets below, the largest has most room for more overlap, and the smallest needs least of the probe.
+            if overlap + largest - depth < _needed(percent, len(probe) + largest) or len(probe) < _needed(percent, len(probe) + smallest):
                 continue
             found += [i for i in ended if overlap >= _needed(percent, len(probe) + depth)]
             open_nodes += [(child, overlap) for child in children]
@@ -137,14 +148,15 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
                 h, owner, bounds = _sets(block, "text", n)
                 ids, sizes = _set_ids(h, bounds), np.diff(bounds)
                 fresh = np.array([s > 0 and not (i in seen or seen.add(i)) for i, s in zip(ids.tolist(), sizes.tolist(), strict=True)], bool)
-                order = np.lexsort((h, _ranks(h, frequent.value), owner))
+                ranks = _ranks(h, frequent.value)
+                order, rare = np.lexsort((h, ranks, owner)), np.bincount(owner[ranks == 0], minlength=len(sizes))
                 place = np.arange(len(h)) - bounds[owner]
-                keep = fresh[owner] & (place <= sizes[owner] - -(-percent * sizes[owner] // 100))
+                depth = sizes - -(-percent * sizes // 100) + _shared_at_least(sizes)
+                keep = fresh[owner] & (place < depth[owner])
                 owner = owner[keep]
-                yield pa.record_batch([signed(h[order][keep]), signed(ids[owner]), pa.array(sizes[owner].astype(np.int32)), pa.array(place[keep].astype(np.int32))],
-                                      ["shingle", "set_id", "size", "place"])
+                yield pa.record_batch([signed(h[order][keep]), signed(ids[owner]), pa.array(sizes[owner].astype(np.int32)), pa.array(rare[owner].astype(np.int32))], ["shingle", "set_id", "size", "rare"])
 
-    return docs.select("text").mapInArrow(run, "shingle long, set_id long, size int, place int")
+    return docs.select("text").mapInArrow(run, "shingle long, set_id long, size int, rare int")
 
 
 def _set_table(docs: DataFrame, n: int) -> DataFrame:
@@ -169,24 +181,55 @@ def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int, frequ
             yield pa.record_batch([signed(_set_ids(h, bounds)), lists(signed(h[order]), bounds)], ["set_id", "shingles"])
 
     texts = docs.join(small_side(holders).withColumnRenamed("id", "holder"), F.expr("id <=> holder"), "left_semi").select("text")
-    return texts.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    return texts.mapInArrow(run, "set_id long, shingles array<long>")
+
+
+def _across_blocks(docs: DataFrame, rows: DataFrame, members: DataFrame, n: int, percent: int, frequent) -> DataFrame:
+    """Links between sets ``(leader, set_id, label)`` of one leader with different labels; each pair of blocks is one task's row."""
+    wanted = stored(members.select("set_id").distinct(), "wanted")
+    contents = stored(_contents(docs, rows, wanted, n, frequent), "set-contents")
+    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    dealt = members.join(small_side(stored(blocks, "blocks")), "leader").withColumn("own", F.expr("int(pmod(xxhash64(set_id), blocks))"))
+    dealt = stored(dealt.drop("blocks").withColumnRenamed("set_id", "member"), "dealt")
+    both = contents.join(small_side(dealt, 40), F.expr("set_id = member")).join(small_side(stored(blocks, "blocks")), "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    ready = both.groupBy("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(F.collect_list(F.struct("set_id", "label", "own", "shingles")).alias("sets"))
 
+    def run(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                sets = batch.column("sets")[k].values
+                ids, labels, own = (sets.field(c).to_numpy() for c in ("set_id", "label", "own"))
+                shingles = [np.asarray(x.values) for x in sets.field("shingles")]
+                stored_at = np.flatnonzero(own == batch.column("low")[k].as_py())
+                tree = PrefixTree([shingles[i] for i in stored_at])
+                found = []
+                for i in np.flatnonzero(own == batch.column("high")[k].as_py()):
+                    near = stored_at[tree.similar(np.sort(shingles[i]), percent)]
+                    # One link to each group connects as much as all of them.
+                    _, first = np.unique(labels[near], return_index=True)
+                    found += [(ids[i], ids[j]) for j in near[first] if labels[j] != labels[i]]
+                yield pa.record_batch([pa.array([f[c] for f in found], pa.int64()) for c in (0, 1)], ["a", "b"])
 
-def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    return ready.mapInArrow(run, "a long, b long")
+
+
+def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
     """The pairs ``(probe, other)`` that reach the threshold. A probe's partners are dealt out over prefix trees of bounded size."""
+    wanted = stored(pairs.select(F.explode(F.array("probe", "other")).alias("set_id")).distinct(), "wanted")
+    contents = stored(_contents(docs, rows, wanted, n, frequent), "set-contents")
     trees = stored(pairs.groupBy("probe").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees")), "probes")
-    placed = pairs.join(small_side(trees), "probe").withColumn("tree", F.expr("pmod(xxhash64(other), trees)"))
-    others = placed.join(contents.toDF("other", "shingles"), "other").groupBy("probe", "tree").agg(F.collect_list(F.struct("other", "shingles")).alias("sets"))
-    ready = others.join(contents.toDF("probe", "shingles"), "probe").select("probe", "shingles", "sets")
+    placed = stored(pairs.join(small_side(trees), "probe").select("probe", F.expr("pmod(xxhash64(other), trees)").alias("tree"), "other"), "placed")
+    members = placed.unionByName(placed.select("probe", "tree", F.col("probe").alias("other")).distinct())
+    ready = contents.join(small_side(stored(members, "members"), 24), F.expr("set_id = other")).groupBy("probe", "tree").agg(F.collect_list(F.struct("other", "shingles")).alias("sets"))
 
     def run(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                probe = np.sort(np.asarray(batch.column("shingles")[k].values))
-                members = batch.column("sets")[k].values
-                shingles, ids = members.field("shingles"), members.field("other")
-                links = PrefixTree([np.asarray(shingles[i].values) for i in range(len(members))]).similar(probe, percent)
-                yield pa.record_batch([pa.repeat(batch.column("probe")[k], len(links)), ids.take(pa.array(links, pa.int64()))], ["a", "b"])
+                members, probe = batch.column("sets")[k].values, batch.column("probe")[k]
+                ids, shingles = members.field("other"), members.field("shingles")
+                own = ids.to_pylist().index(probe.as_py())
+                links = PrefixTree([np.asarray(shingles[i].values) for i in range(len(members))]).similar(np.sort(np.asarray(shingles[own].values)), percent)
+                yield pa.record_batch([pa.repeat(probe, len(links)), ids.take(pa.array(links, pa.int64()))], ["a", "b"])
 
     return ready.mapInArrow(run, "a long, b long")
 
@@ -204,25 +247,28 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     rows = stored(_set_table(docs, n), "sets")
     of_shingle = Window.partitionBy("shingle")
     prefixes = _prefixes(docs, n, percent, frequent)
-    spread = prefixes.withColumns({"low": F.min("set_id").over(of_shingle), "high": F.max("set_id").over(of_shingle)})
-    shared = stored(spread.where("low < high").drop("high"), "shared-shingles")
-
-    pairs = stored(shared.where("set_id <> low").select(F.col("low").alias("probe"), F.col("set_id").alias("other")).distinct(), "pairs")
-    wanted = stored(shared.select("set_id").distinct(), "wanted")
-    contents = stored(_contents(docs, rows, wanted, n, frequent), "set-contents")
-    links = stored(_verified(pairs, contents, percent), "links")
+    # Near copies differ by what each has alone, so the set with the fewest rare shingles links with most of them.
+    order = F.struct("rare", "set_id")
+    spread = prefixes.withColumns({"low": F.min("set_id").over(of_shingle), "high": F.max("set_id").over(of_shingle), "leader": F.min(order).over(of_shingle)["set_id"]})
+    shared = stored(spread.where("low < high").drop("low", "high", "rare"), "shared-shingles")
+
+    led = shared.where("set_id <> leader").groupBy(F.col("leader").alias("probe"), F.col("set_id").alias("other"), "size").count()
+    pairs = stored(led.where(2 * F.col("count") >= 1 + F.expr("size div 20")).select("probe", "other"), "pairs")
+    links = stored(_verified(docs, rows, pairs, n, percent, frequent), "links")
     groups = components(links)
 
     grouped = shared.join(small_side(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     apart = grouped.withColumns({"low": F.min("label").over(of_shingle), "high": F.max("label").over(of_shingle)}).where("low < high")
-    apart = stored(apart.select("shingle", "set_id", "size", "place", "label"), "apart")
-    left, right = apart.toDF(*(f"{c}_a" for c in apart.columns)), apart.toDF(*(f"{c}_b" for c in apart.columns))
-    room = "least(place_a, place_b) + least(size_a - place_a, size_b - place_b)"
-    rest = left.join(right, F.expr("shingle_a = shingle_b and set_id_a < set_id_b and label_a <> label_b")).where(
-        f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b) and {100 + percent} * ({room}) >= {percent} * (size_a + size_b)")
-    rest = rest.select(F.col("set_id_a").alias("probe"), F.col("set_id_b").alias("other")).distinct()
-    more = stored(_verified(stored(rest.join(pairs, ["probe", "other"], "left_anti"), "pairs"), contents, percent), "links")
-    groups = components(links.union(more))
+    apart = stored(apart.select("shingle", "set_id", "size", "label", "leader", F.count("*").over(of_shingle).alias("holders")), "apart")
+    many = stored(apart.where(F.col("holders") > FEW).select("leader", "set_id", "label").distinct(), "many")
+    few = apart.where(F.col("holders") <= FEW).select("shingle", "set_id", "size", "label")
+    left, right = few.toDF(*(f"{c}_a" for c in few.columns)), few.toDF(*(f"{c}_b" for c in few.columns))
+    met = left.join(right, F.expr(f"""shingle_a = shingle_b and set_id_a < set_id_b and label_a <> label_b
+        and 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"""))
+    met = met.groupBy(F.col("set_id_a").alias("probe"), F.col("set_id_b").alias("other"), F.least("size_a", "size_b").alias("size")).count()
+    rest = stored(met.where(F.col("count") >= 1 + F.expr("size div 20")).select("probe", "other").join(pairs, ["probe", "other"], "left_anti"), "pairs")
+    links = links.union(stored(_verified(docs, rows, rest, n, percent, frequent), "links")).union(stored(_across_blocks(docs, rows, many, n, percent, frequent), "links"))
+    groups = components(links)
 
     placed = rows.join(small_side(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_id")))
     placed = stored(placed.select("id", "n_shingles", "group"), "grouped")
