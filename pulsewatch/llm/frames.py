@@ -12,17 +12,29 @@ from ..session import shared_dir
 
 #: Bytes that a broadcast side may hold. A larger side is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
+#: Rows of a few numbers that one file holds, where the table's size is known before it is written.
+FILE_ROWS = 1 << 20
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the cluster's shared folder and read them back: lineage ends there, executors may go."""
+def stored(df: DataFrame, label: str, at_most: int | None = None) -> DataFrame:
+    """Write the rows to the cluster's shared folder and read them back: lineage ends there, executors may go.
+
+    A known bound on the number of rows, ``at_most``, keeps a small table from being cut into a file per shuffle partition.
+    """
     path = f"{shared_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
+    if at_most is not None:
+        df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, -(-at_most // FILE_ROWS)))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, row_bytes: int | Column = 16, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows, and leave the join to a shuffle if not."""
+def small_side(df: DataFrame, row_bytes: int | Column = 16, max_bytes: int = BROADCAST_BYTES, at_most: int | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if its size allows, and leave the join to a shuffle if not.
+
+    The table is measured unless a known bound on its rows, ``at_most``, is small enough already.
+    """
+    if at_most is not None and isinstance(row_bytes, int) and at_most * row_bytes <= max_bytes:
+        return F.broadcast(df)
     size = df.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0]
     return F.broadcast(df) if (size or 0) <= max_bytes else df
 
@@ -33,13 +45,14 @@ def components(links: DataFrame) -> DataFrame:
     Each pass takes the smallest label among a node's neighbours and then the label of that label, so long
     chains shrink by halves. The labels stay in Spark.
     """
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "edges")
-    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
+    most = 2 * links.count()
+    edges = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "edges", most)
+    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels", most)
     while True:
         near = edges.join(labels, edges.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
         pulled = labels.join(near, "node").select("node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
-        moved = stored(pulled.join(jump, "label", "left").select("node", F.least("label", "further").alias("label"), "old"), "labels")
+        moved = stored(pulled.join(jump, "label", "left").select("node", F.least("label", "further").alias("label"), "old"), "labels", most)
         labels = moved.select("node", "label")
         if moved.where("label <> old").isEmpty():
             return labels

@@ -170,9 +170,9 @@ def _set_table(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, set_id long, n_shingles long")
 
 
-def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int, frequent) -> DataFrame:
-    """The shingles of the wanted sets, most frequent first, so that similar sets begin alike."""
-    holders = stored(rows.join(small_side(wanted), "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id")).select("id").distinct(), "set-holders")
+def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, most: int, n: int, frequent) -> DataFrame:
+    """The shingles of the wanted sets, ``most`` at most, each with its most frequent first, so that similar sets begin alike."""
+    holders = stored(rows.join(small_side(wanted, at_most=most), "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id")).select("id"), "set-holders", most)
 
     def run(batches):
         for batch in blocks(batches, "text"):
@@ -180,18 +180,19 @@ def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int, frequ
             order = np.lexsort((h, -_ranks(h, frequent.value), owner))
             yield pa.record_batch([signed(_set_ids(h, bounds)), lists(signed(h[order]), bounds)], ["set_id", "shingles"])
 
-    texts = docs.join(small_side(holders).withColumnRenamed("id", "holder"), F.expr("id <=> holder"), "left_semi").select("text")
+    texts = docs.join(small_side(holders, at_most=most).withColumnRenamed("id", "holder"), F.expr("id <=> holder"), "left_semi").select("text")
     return texts.mapInArrow(run, "set_id long, shingles array<long>")
 
 
 def _across_blocks(docs: DataFrame, rows: DataFrame, members: DataFrame, n: int, percent: int, frequent) -> DataFrame:
     """Links between sets ``(leader, set_id, label)`` of one leader with different labels; each pair of blocks is one task's row."""
-    wanted = stored(members.select("set_id").distinct(), "wanted")
-    contents = stored(_contents(docs, rows, wanted, n, frequent), "set-contents")
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    dealt = members.join(small_side(stored(blocks, "blocks")), "leader").withColumn("own", F.expr("int(pmod(xxhash64(set_id), blocks))"))
-    dealt = stored(dealt.drop("blocks").withColumnRenamed("set_id", "member"), "dealt")
-    both = contents.join(small_side(dealt, 40), F.expr("set_id = member")).join(small_side(stored(blocks, "blocks")), "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    most = members.count()
+    wanted = stored(members.select("set_id").distinct(), "wanted", most)
+    contents = stored(_contents(docs, rows, wanted, most, n, frequent), "set-contents")
+    blocks = stored(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")), "blocks", most)
+    dealt = members.join(small_side(blocks, at_most=most), "leader").withColumn("own", F.expr("int(pmod(xxhash64(set_id), blocks))"))
+    dealt = stored(dealt.drop("blocks").withColumnRenamed("set_id", "member"), "dealt", most)
+    both = contents.join(small_side(dealt, 40, at_most=most), F.expr("set_id = member")).join(small_side(blocks, at_most=most), "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ready = both.groupBy("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(F.collect_list(F.struct("set_id", "label", "own", "shingles")).alias("sets"))
 
     def run(batches):
@@ -215,12 +216,13 @@ def _across_blocks(docs: DataFrame, rows: DataFrame, members: DataFrame, n: int,
 
 def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
     """The pairs ``(probe, other)`` that reach the threshold. A probe's partners are dealt out over prefix trees of bounded size."""
-    wanted = stored(pairs.select(F.explode(F.array("probe", "other")).alias("set_id")).distinct(), "wanted")
-    contents = stored(_contents(docs, rows, wanted, n, frequent), "set-contents")
-    trees = stored(pairs.groupBy("probe").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees")), "probes")
-    placed = stored(pairs.join(small_side(trees), "probe").select("probe", F.expr("pmod(xxhash64(other), trees)").alias("tree"), "other"), "placed")
+    most = 2 * pairs.count()
+    wanted = stored(pairs.select(F.explode(F.array("probe", "other")).alias("set_id")).distinct(), "wanted", most)
+    contents = stored(_contents(docs, rows, wanted, most, n, frequent), "set-contents")
+    trees = stored(pairs.groupBy("probe").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees")), "probes", most)
+    placed = stored(pairs.join(small_side(trees, at_most=most), "probe").select("probe", F.expr("pmod(xxhash64(other), trees)").alias("tree"), "other"), "placed", most)
     members = placed.unionByName(placed.select("probe", "tree", F.col("probe").alias("other")).distinct())
-    ready = contents.join(small_side(stored(members, "members"), 24), F.expr("set_id = other")).groupBy("probe", "tree").agg(F.collect_list(F.struct("other", "shingles")).alias("sets"))
+    ready = contents.join(small_side(stored(members, "members", most), 24, at_most=most), F.expr("set_id = other")).groupBy("probe", "tree").agg(F.collect_list(F.struct("other", "shingles")).alias("sets"))
 
     def run(batches):
         for batch in batches:
