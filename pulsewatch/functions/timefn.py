@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,12 +11,9 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def ts_literal(value) -> Column:
-    """An instant as a TIMESTAMP literal (strings are read as UTC)."""
-    if isinstance(value, datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(timezone.utc).replace(tzinfo=None)
-        value = value.isoformat(sep=" ")
-    return F.to_timestamp(F.lit(str(value)))
+    """An instant as a TIMESTAMP; without an offset it is UTC, whatever the time zone of the process or session."""
+    since = parse_instant(value) - datetime(1970, 1, 1)
+    return F.timestamp_micros(F.lit(since // timedelta(microseconds=1)))
 
 
 def parse_instant(value) -> datetime:

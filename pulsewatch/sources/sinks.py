@@ -110,12 +110,8 @@ def upsert_by_key(df: DataFrame, path: str, keys: Sequence[str], partition_by: S
         else:
             staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (spark.read.parquet(staging).write.mode("overwrite").partitionBy(*partition_by).parquet(path))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
         local = _local(staging)
         if local is not None and os.path.isdir(local):
             shutil.rmtree(local)

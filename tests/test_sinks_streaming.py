@@ -1,4 +1,5 @@
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def test_stream_silver_equals_batch_across_restart(spark, tmp_path, small_dir):
     assert got_dead.exceptAll(want_dead).count() == 0 and want_dead.exceptAll(got_dead).count() == 0
 
     gold = str(tmp_path / "gold")
-    g = SJ.start_gold_stream(silver_stream(spark, silver, max_files_per_trigger=2), gold, str(tmp_path / "ck-gold"),
+    g = SJ.start_gold_stream(silver_stream(spark, silver, max_files_per_trigger=2), silver, gold, str(tmp_path / "ck-gold"),
                              trigger={"availableNow": True})
     g.awaitTermination()
     from pulsewatch.operators.reconcile import paired_sides
@@ -93,3 +94,32 @@ def test_stream_bronze_equals_batch(spark, tmp_path, small_dir):
     got = spark.read.parquet(bronze).drop("ingest_date").select(*want.columns)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert os.path.isdir(bronze)
+
+
+def test_gold_does_not_depend_on_batches(spark, tmp_path, small_dir):
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    rows = I.silver_ingest(spark.read.parquet(f"{small_dir}/raw_messages.parquet"))
+    # Made up: one event stamped days ahead of all others.
+    ahead = rows.limit(1).withColumns({"event_id": F.lit("ahead"), "event_ts": F.expr("ingest_ts + interval 3 days")})
+    rows = rows.unionByName(ahead).persist()
+    for part in range(4):
+        rows.where(F.expr(f"pmod(hash(event_id), 4) = {part}")).coalesce(1).write.mode("append").parquet(silver)
+    SJ.start_gold_stream(silver_stream(spark, silver, max_files_per_trigger=1), silver, gold, str(tmp_path / "ck"),
+                         trigger={"availableNow": True}).awaitTermination()
+    want = (rows.where("timestampdiff(MICROSECOND, event_ts, ingest_ts) <= 7200000000")
+            .groupBy(F.date_trunc("minute", "event_ts").alias("window_start"), "source", "key")
+            .agg(F.count("*").alias("count"), F.round(F.avg("value"), 6).alias("avg_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+    got = spark.read.parquet(gold).withColumn("avg_value", F.round("avg_value", 6)).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_repeated_batch_republishes_each_reject_once(spark, tmp_path):
+    silver, dlq, out = (str(tmp_path / name) for name in ("silver", "dlq", "out"))
+    # Made-up messages that are not JSON.
+    rows = [(None, bytearray(text), "events", 0, i, datetime(2024, 5, 7)) for i, text in enumerate((b"{", b"x y"))]
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    SJ.write_silver_batch(batch, silver, dlq, None)  # stopped before the messages were sent
+    for _ in range(2):
+        SJ.write_silver_batch(batch, silver, dlq, out)
+    assert sorted(bytes(r.value) for r in spark.read.parquet(out).collect()) == [b"x y", b"{"]
+    assert spark.read.parquet(dlq).count() == 2
