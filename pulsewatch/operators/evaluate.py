@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..config import DETECTOR_METHODS, METHOD_ALL, SOURCES, SourceSpec
 from ..functions.ids import stable_uuid
-from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant
+from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant, ts_literal
 from .quality import window_grid
 from .quantiles import exact_quantiles
 from .rollup import LATENCY_QUANTILES
@@ -90,7 +90,7 @@ def evaluate_windows(silver: DataFrame, alerts: DataFrame, start, end, window_mi
     spark = silver.sparkSession
     width = window_minutes * 60
     lo, hi = parse_instant(start), parse_instant(end)
-    in_range = (F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi))
+    in_range = (F.col("event_ts") >= ts_literal(lo)) & (F.col("event_ts") < ts_literal(hi))
 
     def windowed(df: DataFrame) -> DataFrame:
         return df.where(in_range).withColumn("window_start", floor_ts(F.col("event_ts"), width))
@@ -123,7 +123,7 @@ def evaluate_detectors(silver: DataFrame, alerts: DataFrame, as_of, minutes: int
     start = end - timedelta(minutes=minutes)
     spark = silver.sparkSession
     lo, hi = start, end
-    in_range = (F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi))
+    in_range = (F.col("event_ts") >= ts_literal(lo)) & (F.col("event_ts") < ts_literal(hi))
     rows = silver.where(in_range).select("source", "event_ts", "ingest_ts")
     volume = _volume(rows, ["source"])
     truth = ground_truth(silver).where(in_range).select("source", "event_id")
@@ -135,7 +135,7 @@ def evaluate_detectors(silver: DataFrame, alerts: DataFrame, as_of, minutes: int
     zero = F.lit(0).cast("long")
     secs = float(minutes * 60)
     out = out.select(
-        F.lit(lo).alias("window_start"), F.lit(hi).alias("window_end"), "source", "method",
+        ts_literal(lo).alias("window_start"), ts_literal(hi).alias("window_end"), "source", "method",
         F.coalesce(F.col("throughput_events"), zero).alias("throughput_events"),
         (F.coalesce(F.col("throughput_events"), zero) / F.lit(secs)).alias("eps"),
         "latency_p50_seconds", "latency_p95_seconds",

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefn import parse_instant
+from ..functions.timefn import parse_instant, ts_literal
 
 
 def pipeline_metrics(bronze: DataFrame, silver: DataFrame, dead: DataFrame, alerts: DataFrame, as_of,
@@ -16,7 +16,7 @@ def pipeline_metrics(bronze: DataFrame, silver: DataFrame, dead: DataFrame, aler
     end = parse_instant(as_of)
 
     def since(col, minutes):
-        return (F.col(col) >= F.lit(end - timedelta(minutes=minutes))) & (F.col(col) <= F.lit(end))
+        return (F.col(col) >= ts_literal(end - timedelta(minutes=minutes))) & (F.col(col) <= ts_literal(end))
 
     parts = [
         bronze.where(since("ingest_ts", short_minutes)).select(F.lit("events_bronze_5m").alias("metric_name")),
@@ -32,4 +32,4 @@ def pipeline_metrics(bronze: DataFrame, silver: DataFrame, dead: DataFrame, aler
                  F.create_map(F.lit("window"), F.lit(f"{long_minutes}m" if n == "alerts_60m" else f"{short_minutes}m"))
                  .alias("labels"))
         for n in names])))
-    return rows.select(F.lit(end).alias("metric_ts"), "metric_name", "metric_value", "labels")
+    return rows.select(ts_literal(end).alias("metric_ts"), "metric_name", "metric_value", "labels")

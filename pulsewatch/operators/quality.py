@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import (DQ_DUPLICATE_RATE, DQ_LATE_RATE, DQ_LATE_SECONDS, DQ_MAX_KEYS, DQ_NULL_RATE,
                       DQ_RANGE_RATE, SOURCES, SourceSpec)
 from ..functions.ids import stable_uuid
-from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant
+from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant, ts_literal
 from .latest import latest_per_key, top_ranked
 
 CHECK_NULLS = "required_fields_not_null"
@@ -159,10 +159,10 @@ def dq_run(silver: DataFrame, as_of, window_minutes: int = 5,
     spark = silver.sparkSession
     end = parse_instant(as_of)
     start = end - timedelta(minutes=window_minutes)
-    rows = (silver.where((F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end)))
-            .select(F.lit(start).alias("window_start"), "source", "event_id", "event_ts", "ingest_ts", "key", "value"))
-    grid = spark.createDataFrame([(start, end, s.name) for s in sources],
-                                 "window_start timestamp, window_end timestamp, source string")
+    rows = (silver.where((F.col("event_ts") >= ts_literal(start)) & (F.col("event_ts") < ts_literal(end)))
+            .select(ts_literal(start).alias("window_start"), "source", "event_id", "event_ts", "ingest_ts", "key", "value"))
+    names = spark.createDataFrame([(s.name,) for s in sources], "source string")
+    grid = names.select(ts_literal(start).alias("window_start"), ts_literal(end).alias("window_end"), "source")
     return grade_windows(rows, grid, sources)
 
 
@@ -171,7 +171,7 @@ def dq_backfill(silver: DataFrame, start, as_of, window_minutes: int = 5,
     """DQ checks for every epoch-aligned window from ``start`` up to ``as_of`` on event time."""
     spark = silver.sparkSession
     width = window_minutes * 60
-    rows = (silver.where((F.col("event_ts") >= F.lit(parse_instant(start))) & (F.col("event_ts") < F.lit(parse_instant(as_of))))
+    rows = (silver.where((F.col("event_ts") >= ts_literal(start)) & (F.col("event_ts") < ts_literal(as_of)))
             .select(floor_ts(F.col("event_ts"), width).alias("window_start"), "source", "event_id", "event_ts",
                     "ingest_ts", "key", "value"))
     return grade_windows(rows, window_grid(spark, start, as_of, width, sources), sources)
@@ -189,7 +189,7 @@ def dq_prevalidation(parsed: DataFrame, start, as_of, window_minutes: int = 5,
     names = [s.name for s in sources]
     rows = (parsed.where(F.col("env_source").isin(names))
             .dropDuplicates(["topic", "partition", "offset"])
-            .where((F.col("timestamp") >= F.lit(parse_instant(start))) & (F.col("timestamp") < F.lit(parse_instant(as_of))))
+            .where((F.col("timestamp") >= ts_literal(start)) & (F.col("timestamp") < ts_literal(as_of)))
             .select(floor_ts(F.col("timestamp"), width).alias("window_start"), F.col("env_source").alias("source"),
                     F.col("env_event_id").alias("event_id"), "event_ts", F.col("timestamp").alias("ingest_ts"),
                     F.col("pre_key").alias("key"), F.col("pre_value").alias("value")))

@@ -20,8 +20,8 @@ from .latest import latest_per_key, top_ranked
 def _since(col: str, as_of, minutes: float, upper_inclusive: bool = True):
     end = parse_instant(as_of)
     start = end - timedelta(minutes=minutes)
-    upper = (F.col(col) <= F.lit(end)) if upper_inclusive else (F.col(col) < F.lit(end))
-    return (F.col(col) >= F.lit(start)) & upper
+    upper = (F.col(col) <= ts_literal(end)) if upper_inclusive else (F.col(col) < ts_literal(end))
+    return (F.col(col) >= ts_literal(start)) & upper
 
 
 # Alerts
