@@ -262,6 +262,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     grouped = shared.join(small_side(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     apart = grouped.withColumns({"low": F.min("label").over(of_shingle), "high": F.max("label").over(of_shingle)}).where("low < high")
     apart = stored(apart.select("shingle", "set_id", "size", "label", "leader", F.count("*").over(of_shingle).alias("holders")), "apart")
+    # Two similar sets that are still apart share many shingles here, so a set with fewer has no link left to find.
+    own = apart.groupBy("set_id").agg(F.count("*").alias("shared"), F.max("size").alias("size"))
+    open_sets = stored(own.where(f"shared >= 1 + ({percent} * size div 100) div 20").select("set_id"), "open-sets", apart.count())
+    apart = apart.join(small_side(open_sets), "set_id", "left_semi")
     many = stored(apart.where(F.col("holders") > FEW).select("leader", "set_id", "label").distinct(), "many")
     few = apart.where(F.col("holders") <= FEW).select("shingle", "set_id", "size", "label")
     left, right = few.toDF(*(f"{c}_a" for c in few.columns)), few.toDF(*(f"{c}_b" for c in few.columns))
