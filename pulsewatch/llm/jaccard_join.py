@@ -187,11 +187,12 @@ def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, most: int, n:
 def _across_blocks(docs: DataFrame, rows: DataFrame, members: DataFrame, n: int, percent: int, frequent) -> DataFrame:
     """Links between sets ``(leader, set_id, label)`` of one leader with different labels; each pair of blocks is one task's row."""
     most = members.count()
-    wanted = stored(members.select("set_id").distinct(), "wanted", most)
-    contents = stored(_contents(docs, rows, wanted, most, n, frequent), "set-contents")
-    blocks = stored(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")), "blocks", most)
+    # A leader whose sets are all in one group has nothing to compare.
+    blocks = stored(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").drop("low", "high"), "blocks", most)
     dealt = members.join(small_side(blocks, at_most=most), "leader").withColumn("own", F.expr("int(pmod(xxhash64(set_id), blocks))"))
     dealt = stored(dealt.drop("blocks").withColumnRenamed("set_id", "member"), "dealt", most)
+    wanted = stored(dealt.select(F.col("member").alias("set_id")).distinct(), "wanted", most)
+    contents = stored(_contents(docs, rows, wanted, most, n, frequent), "set-contents")
     both = contents.join(small_side(dealt, 40, at_most=most), F.expr("set_id = member")).join(small_side(blocks, at_most=most), "leader").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     ready = both.groupBy("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(F.collect_list(F.struct("set_id", "label", "own", "shingles")).alias("sets"))
 
