@@ -70,8 +70,8 @@ def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_mixture(docs: DataFrame) -> DataFrame:
-    """The documents drawn for the wanted shares."""
-    return _mixed(docs).where("mixing.sampled").drop("mixing")
+    """The documents drawn for the wanted shares; ``repeats`` says how often each counts."""
+    return _mixed(docs).where("mixing.sampled").withColumn("repeats", F.col("mixing.repeats")).drop("mixing")
 
 
 def domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:

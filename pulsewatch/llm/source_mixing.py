@@ -1,7 +1,8 @@
 """Sample documents so that their words meet target shares by source, language and topic.
 
 Words are summed per cell (source, language, topic). Iterative proportional fitting scales the cells until every
-marginal has its target share; each document is then kept with its cell's calibrated probability.
+marginal has its target share, while the words of the whole stay as many. Documents of a cell that shrinks are drawn with
+its factor as probability; those of a cell that grows are all kept and count more than once.
 """
 
 from __future__ import annotations
@@ -65,11 +66,13 @@ def tempered_shares(docs: DataFrame, columns: Mapping[str, Column], power: float
 
 
 def mix(docs: DataFrame, targets: Mapping[str, tuple[Column, Mapping[str, float]]], id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> DataFrame:
-    """Add a column ``mixing`` to every document: its cell, weight, probability and whether it is sampled.
+    """Add a column ``mixing`` to every document: its cell, weight, probability, repeats and whether it is sampled.
 
     ``targets`` gives for each axis a column and the target shares of some of its values; all other values, nulls too, are
-    one group with the remaining share. The driver holds one number per cell of these groups. Probabilities are as large as the
-    targets allow, so the most wanted cell is kept whole. The draw depends on the id, the text and the seed only; equal rows
+    one group with the remaining share. The driver holds one number per cell of these groups. A weight is the number of
+    times that a cell's text is wanted, 1 on average over all words. Below 1 it is the probability of a document; above 1 every
+    document is sampled and ``repeats`` says how often it counts, so a cell that wants more text than it has takes none from the
+    others. The draw depends on the id, the text and the seed only; equal rows
     fare alike. A null or empty text has no words and is kept with its cell. An existing column ``mixing`` is replaced.
     """
     names = {axis: [*shares, REST] for axis, (_, shares) in targets.items()}
@@ -81,13 +84,13 @@ def mix(docs: DataFrame, targets: Mapping[str, tuple[Column, Mapping[str, float]
         totals[tuple(v.index(cell[axis]) for axis, v in names.items())] = cell["n"]
     shares = [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for _, s in targets.values()]
     factors = rake(totals, shares)
-    largest = factors[totals > 0].max(initial=0) or 1.0
 
-    rows = [(*(v[i] for v, i in zip(names.values(), at, strict=True)), float(f), float(min(1, f / largest)) if totals[at] else 1.0) for at, f in np.ndenumerate(factors)]
-    weights = docs.sparkSession.createDataFrame(rows, ", ".join(f"_{axis} string" for axis in names) + ", _weight double, _probability double")
+    rows = [(*(v[i] for v, i in zip(names.values(), at, strict=True)), float(f) if totals[at] else 1.0) for at, f in np.ndenumerate(factors)]
+    weights = docs.sparkSession.createDataFrame(rows, ", ".join(f"_{axis} string" for axis in names) + ", _weight double")
     out = docs.drop("mixing").withColumns({f"_of_{axis}": c for axis, c in groups.items()})
     same = reduce(Column.__and__, (F.col(f"_of_{axis}") == F.col(f"_{axis}") for axis in names))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    cell = F.struct(*(F.col(f"_of_{axis}").alias(axis) for axis in names), F.col("_weight").alias("weight"), F.col("_probability").alias("probability"), (draw < F.col("_probability")).alias("sampled"))
+    cell = F.struct(*(F.col(f"_of_{axis}").alias(axis) for axis in names), F.col("_weight").alias("weight"), F.least("_weight", F.lit(1.0)).alias("probability"),
+                    F.greatest("_weight", F.lit(1.0)).alias("repeats"), (draw < F.col("_weight")).alias("sampled"))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "mixing"]
     return out.join(F.broadcast(weights), same).select(*kept, cell.alias("mixing"))

@@ -99,6 +99,16 @@ def test_mixing_keeps_every_row(spark):
     assert all(0 < r.mixing.probability <= 1 for r in rows)
 
 
+def test_tiny_source_does_not_thin_the_others(spark):
+    rows = [(i, "some words here " * 50) for i in range(400)] + [(400, "word")]
+    docs = _docs(spark, rows).withColumn("source", F.when(F.col("doc_id") < 400, F.concat(F.lit("s"), F.col("doc_id") % 20)))
+    axes = {"source": F.col("source")}
+    mixed = source_mixing.mix(docs, {"source": (axes["source"], source_mixing.tempered_shares(docs, axes, 0.9)["source"])})
+    got = {r.doc_id: r.mixing for r in mixed.collect()}
+    assert all(got[i].probability > 0.99 for i in range(400))
+    assert got[400].sampled and got[400].repeats > 1.5
+
+
 def test_slots_move_only_as_needed():
     sizes = {s: 10 + s % 7 for s in range(512)}
     first = sharding.assign(sizes, 8, 512)
