@@ -1,8 +1,8 @@
 """Keep documents whose wording is closer to trusted text than to the raw corpus, after fixed surface rules.
 
-Words are hashed into buckets. Two multinomials over the buckets, one counted on trusted documents and one on
-all documents, give each word a log-likelihood ratio; a document's score is the mean over its words, and one
-threshold decides. Everything runs as DataFrame expressions.
+Words and pairs of neighbouring words are hashed into buckets. Two multinomials over the buckets, one counted on trusted
+documents and one on all documents, give each of them a log-likelihood ratio; a document's score is the mean over its words
+and pairs, and one threshold decides. Pairs tell prose from the same words in another order. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ def _with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("words", words).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
 
 
-def _bucket(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(BUCKETS)).cast("int")
+def _buckets() -> Column:
+    """The bucket of each word, and then of each pair of neighbours."""
+    firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0)))
+    pairs = F.transform(firsts, lambda h, i: F.xxhash64(h, F.get("hashes", i + 1)))
+    return F.transform(F.concat("hashes", pairs), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
 
 
 def _with_surface(docs: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def ratios(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = TRUSTED_D
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
     ids = ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
     marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(ids), F.expr("id = trusted_id"), "left")
-    words = _with_words(marked).select(F.col("trusted_id").isNotNull().cast("int").alias("trusted"), F.explode(F.transform("hashes", _bucket)).alias("bucket"))
+    words = _with_words(marked).select(F.col("trusted_id").isNotNull().cast("int").alias("trusted"), F.explode(_buckets()).alias("bucket"))
     counts = words.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
     raw, trusted = (np.bincount(counts["bucket"], counts[c], BUCKETS) for c in ("raw", "trusted"))
     if not trusted.sum():
@@ -75,8 +78,8 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, least_score: float = LEAST_SC
     """
     ratio = F.lit(ratios(docs, trusted_ids, max_trusted, id_col, text_col))
     texts = _with_surface(_with_words(docs.select(F.col(id_col), F.col(text_col).alias("text"))))
-    total = F.aggregate("hashes", F.lit(0.0), lambda sum, h: sum + F.get(ratio, _bucket(h)))
-    scored = texts.withColumn("score", total / F.greatest("n_words", F.lit(1)))
+    total = F.aggregate(_buckets(), F.lit(0.0), lambda sum, bucket: sum + F.get(ratio, bucket))
+    scored = texts.withColumn("score", total / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return scored.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                          "score", (~failed & (F.col("score") >= least_score)).alias("kept"))

@@ -74,6 +74,16 @@ def test_surface_rules_and_wording(spark):
     assert got[1].score > got[3].score and got[1].kept and not got[5].kept
 
 
+def test_wording_depends_on_the_order_of_words(spark):
+    """The shuffled text is made up for the test."""
+    good = [f"plain{k % 25} text{k}" for k in range(40)]
+    shuffled = " ".join(good).split()
+    random.Random(3).shuffle(shuffled)
+    docs = _docs(spark, [(1, " ".join(good)), (2, " ".join(good)), (3, " ".join(shuffled))])
+    got = {r.doc_id: r.score for r in domain_rules.judge(docs, docs.where("doc_id < 3").select("doc_id")).collect()}
+    assert got[1] == got[2] > got[3] + 0.1
+
+
 def test_ordinal_model_on_held_out_rows(spark):
     rng = random.Random(2)
     kinds = [["awful", "nasty"], ["zzz!!", "qqq!!"], []]
