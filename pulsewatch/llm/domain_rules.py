@@ -11,12 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import stored
+from .frames import small_side, stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 16
-#: Trusted documents that are counted, at most: those with the smallest hashes of their ids.
-TRUSTED_DOCUMENTS = 20_000
 #: Mean log-likelihood ratio below which a document goes.
 LEAST_SCORE = -0.5
 
@@ -52,14 +50,14 @@ def _with_surface(docs: DataFrame) -> DataFrame:
                             "n_repeat_words": F.when(F.col("sorted").isNull(), 0).otherwise(F.size(covered)).cast("long")})
 
 
-def ratios(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = TRUSTED_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+def ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """The log-likelihood ratio of every bucket, with one added to each count; all 0 without trusted words.
 
-    Counts of all documents are summed in Spark; the driver gets one row for each of the fixed number of buckets.
+    Counts of all documents and of all trusted ones are summed in Spark; the driver gets one row for each of the fixed number of buckets.
     """
-    ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted)
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(ids), F.expr("id = trusted_id"), "left")
+    ids = stored(trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct(), "trusted")
+    ids = small_side(ids, F.octet_length(F.col("trusted_id").cast("string")) + 16)
+    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, F.expr("id = trusted_id"), "left")
     words = _with_words(marked).select(F.col("trusted_id").isNotNull().cast("int").alias("trusted"), F.explode(_buckets()).alias("bucket"))
     counts = words.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
     raw, trusted = (np.bincount(counts["bucket"], counts[c], BUCKETS) for c in ("raw", "trusted"))
@@ -68,7 +66,7 @@ def ratios(docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = TRUSTED_D
     return np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
 
 
-def judge(docs: DataFrame, trusted_ids: DataFrame, least_score: float = LEAST_SCORE, max_trusted: int = TRUSTED_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, trusted_ids: DataFrame, least_score: float = LEAST_SCORE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, surface counts, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the surface rules with fewer than 50 words, or if more than half of its words lie in runs of
@@ -76,7 +74,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, least_score: float = LEAST_SC
     without ASCII white space. A null or empty text has no words, score 0, and fails. Repeated rows give repeated
     rows. Without any trusted document all scores are 0.
     """
-    ratio = F.lit(ratios(docs, trusted_ids, max_trusted, id_col, text_col))
+    ratio = F.lit(ratios(docs, trusted_ids, id_col, text_col))
     texts = _with_surface(_with_words(docs.select(F.col(id_col), F.col(text_col).alias("text"))))
     total = F.aggregate(_buckets(), F.lit(0.0), lambda sum, bucket: sum + F.get(ratio, bucket))
     scored = texts.withColumn("score", total / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))

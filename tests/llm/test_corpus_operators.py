@@ -84,6 +84,11 @@ def test_wording_depends_on_the_order_of_words(spark):
     assert got[1] == got[2] > got[3] + 0.1
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    assert not domain_rules.ratios(docs, docs).any()
+
+
 def test_ordinal_model_on_held_out_rows(spark):
     rng = random.Random(2)
     kinds = [["awful", "nasty"], ["zzz!!", "qqq!!"], []]
