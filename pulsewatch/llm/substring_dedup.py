@@ -7,7 +7,8 @@ text is streamed through it, and its matching statistics show every window seen
 Automata of a whole corpus fit nowhere, so the text is dealt out first. Every window is assigned to its
 *anchor*, the smallest hash among its short word runs. Equal windows have equal anchors, so the pieces of text
 that share an anchor form one reference shard, and no automaton needs text of another shard. Only anchors
-that two documents share are looked at.
+that two documents share are looked at. A common phrase can gather a piece of nearly every document at one anchor; the
+windows of such a crowded anchor are dealt out again, each by all of its words, and need no automaton.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from .words import SPACED, Words, blocks, covered, ngrams, signed, split_words
 
 #: The end of a span that covers any text.
 _WHOLE = 1 << 40
+#: Distinct pieces of text that one automaton reads. Anchors with more are dealt out window by window.
+SHARD_PIECES = 5_000
 
 
 class SuffixAutomaton:
@@ -185,6 +188,16 @@ def _first_owners(contents: DataFrame, n: int) -> DataFrame:
     return ordered.mapInArrow(run, "anchor long, content binary, owner long, from_word long, to_word long")
 
 
+def _first_owners_by_window(contents: DataFrame, n: int) -> DataFrame:
+    """The same for crowded anchors: every window with the smallest id that holds it, from one sum over equal windows."""
+    starts = F.sequence(F.lit(0), (F.octet_length("content") / 4).cast("int") - n)
+    windows = contents.select("anchor", "content", "first_id", F.explode(starts).alias("at")).withColumn("window", F.expr(f"substring(content, 4 * at + 1, {4 * n})"))
+    held = windows.groupBy("anchor", "window").agg(F.min("first_id").alias("owner"), F.max("first_id").alias("last")).where("owner < last").drop("last")
+    # A window that only one piece holds belongs to that piece's first id.
+    owner = F.coalesce("owner", "first_id")
+    return windows.join(held, ["anchor", "window"], "left").select("anchor", "content", owner.alias("owner"), F.col("at").cast("long").alias("from_word"), (F.col("at") + n).cast("long").alias("to_word"))
+
+
 def _owned(rows: list) -> pa.RecordBatch:
     types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], ["anchor", "content", "owner", "from_word", "to_word"])
@@ -212,21 +225,25 @@ def _merge_spans(batches):
         yield pa.record_batch([batch.column("id"), batch.column("text_key"), pa.array(merged, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))], ["id", "text_key", "removed_spans"])
 
 
-def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_col: str = "text", shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add a column ``deduplicated`` to every document: ``n_words``, ``n_removed`` and the remaining ``text``.
 
     Words are runs without ASCII white space, and the remaining ones are joined by single spaces. Windows are
     judged on the texts as given. A null or empty text has no words. Rows that share an id are the same
     document and take nothing from each other; a row with a null id neither loses nor removes words. An existing
-    column ``deduplicated`` is replaced. Ids are integers.
+    column ``deduplicated`` is replaced. Ids are integers. An automaton reads at most ``shard_pieces`` pieces of text.
     """
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key")).where("id is not null")
     copies = _later_copies(named)
     named = named.join(small_side(copies), ["id", "text_key"], "left_anti")
     anchors = stored(_shared_anchors(named, n), "anchors")
     pieces = _pieces(named.join(small_side(anchors, 8 * F.size("anchors")), "id"), n)
-    contents = pieces.groupBy("anchor", "content").agg(F.min("id").alias("first_id"))
-    owned = _first_owners(contents, n).withColumn("piece", F.xxhash64("anchor", "content")).select("piece", "owner", "from_word", "to_word")
+    contents = stored(pieces.groupBy("anchor", "content").agg(F.min("id").alias("first_id")), "pieces")
+    crowded = stored(contents.groupBy("anchor").count().where(F.col("count") > shard_pieces).select("anchor"), "crowded-anchors")
+    owned = _first_owners(contents.join(small_side(crowded), "anchor", "left_anti"), n)
+    if not crowded.isEmpty():
+        owned = owned.unionByName(_first_owners_by_window(contents.join(small_side(crowded), "anchor", "left_semi"), n))
+    owned = owned.withColumn("piece", F.xxhash64("anchor", "content")).select("piece", "owner", "from_word", "to_word")
     places = pieces.select(F.xxhash64("anchor", "content").alias("piece"), "id", "text_key", "start")
     spans = places.join(owned, "piece").where("owner < id").select("id", "text_key", (F.col("start") + F.col("from_word")).alias("a"), (F.col("start") + F.col("to_word")).alias("b"))
     merged = spans.groupBy("id", "text_key").agg(F.collect_list(F.struct("a", "b")).alias("spans")).mapInArrow(_merge_spans, "id long, text_key long, removed_spans array<struct<a:bigint,b:bigint>>")

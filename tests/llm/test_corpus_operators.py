@@ -18,7 +18,8 @@ def _docs(spark, rows):
     return spark.createDataFrame([(i, t, "own", "own") for i, t in rows], SCHEMA).repartition(3)
 
 
-def test_repeated_passages_go_from_later_documents(spark):
+@pytest.mark.parametrize("shard_pieces", [substring_dedup.SHARD_PIECES, 3])
+def test_repeated_passages_go_from_later_documents(spark, shard_pieces):
     rng = random.Random(1)
     passages = [" ".join(f"p{k}w{rng.randrange(30)}" for _ in range(size)) for k, size in enumerate((12, 13, 20, 60))]
     rows = [(9, None), (10, ""), (11, " \t\n"), (None, passages[3])]
@@ -38,7 +39,7 @@ def test_repeated_passages_go_from_later_documents(spark):
             if i is not None and first[tuple(words[k : k + 13])] < i:
                 gone |= set(range(k, k + 13))
         expected.append((i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)))
-    got = [(r.doc_id, *r.deduplicated) for r in substring_dedup.remove_repeats(_docs(spark, rows)).collect()]
+    got = [(r.doc_id, *r.deduplicated) for r in substring_dedup.remove_repeats(_docs(spark, rows), shard_pieces=shard_pieces).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
