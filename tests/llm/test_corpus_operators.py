@@ -101,12 +101,24 @@ def test_ordinal_model_on_held_out_rows(spark):
     assert len(graded) == 302 and np.mean(right) > 0.95
 
 
-def test_mixture_meets_targets():
+def test_mixture_meets_targets(spark):
     totals = np.array([[900.0, 50.0], [30.0, 20.0]])
-    mixed = totals * source_mixing.rake(totals, [np.array([0.5, 0.5]), np.array([0.7, 0.3])])
+    shares = [0.5, 0.5], [0.7, 0.3]
+    cells = spark.createDataFrame([(i, k, float(n), shares[0][i], shares[1][k]) for (i, k), n in np.ndenumerate(totals)], "a int, b int, n double, share_a double, share_b double")
+    mixed = np.zeros((2, 2))
+    for r in source_mixing.rake(cells, ["a", "b"]).collect():
+        mixed[r.a, r.b] = r.n * r.factor
+    assert mixed.sum() == pytest.approx(totals.sum())
     assert mixed.sum(1) / mixed.sum() == pytest.approx([0.5, 0.5]) and mixed.sum(0) / mixed.sum() == pytest.approx([0.7, 0.3])
 
 
+def test_equal_sources_fare_alike(spark):
+    docs = _docs(spark, [(i, "some words here") for i in range(200)]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 100))
+    axes = {"source": F.col("source")}
+    mixed = source_mixing.mix(docs, {"source": (axes["source"], source_mixing.tempered_shares(docs, axes, 0.5)["source"])}).collect()
+    assert len({r.mixing.source for r in mixed}) == 100 and all(r.mixing.weight == pytest.approx(1) for r in mixed)
+
+
 def test_mixing_keeps_every_row(spark):
     docs = _docs(spark, [(i, "some words here") for i in range(40)] + [(None, None), (1, "")]).withColumn("source", F.when(F.col("doc_id") < 30, "big"))
     axes = {"source": F.col("source")}
