@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ BROADCAST_BYTES = 64 << 20
 #: Rows of a few numbers that one file holds, where the table's size is known before it is written.
 FILE_ROWS = 1 << 20
 
+#: Folders that ``stored`` made, by the table read from each.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def stored(df: DataFrame, label: str, at_most: int | None = None) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back: lineage ends there, executors may go.
@@ -25,7 +29,19 @@ def stored(df: DataFrame, label: str, at_most: int | None = None) -> DataFrame:
     if at_most is not None:
         df = df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, -(-at_most // FILE_ROWS)))
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing reads them any more; other DataFrames are left alone."""
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path is not None:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_side(df: DataFrame, row_bytes: int | Column = 16, max_bytes: int = BROADCAST_BYTES, at_most: int | None = None) -> DataFrame:

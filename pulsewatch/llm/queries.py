@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..sources.tables import table_path
-from . import benchmark_decontamination, domain_rules, jaccard_join, license_scan, quality_classifier, sharding, source_mixing, substring_dedup, token_counts
+from . import benchmark_decontamination, centroid_clustering, domain_rules, jaccard_join, license_scan, quality_classifier, sharding, source_mixing, substring_dedup, token_counts
 
 SHARDS = 8
 
@@ -110,3 +111,13 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document keeps once passages of earlier documents are removed."""
     found = substring_dedup.remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "deduplicated.n_words", "deduplicated.n_removed", F.sha2("deduplicated.text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, with the squared distances summed over its cluster and over all."""
+    vector = centroid_clustering.integer_vector(F.col("embedding"), dimensions=64, scale=256)
+    found, centroids = centroid_clustering.cluster(_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector")), k=40, rounds=5)
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    about = spark.createDataFrame([(k, sums.get(k, 0), sum(sums.values()), d) for k, d in enumerate(digests)], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
