@@ -20,6 +20,8 @@ from .words import SPACED_FOLDED, blocks, mix, split_words
 #: Rated documents that a model is fitted on, at most: those with the smallest hashes of their ids.
 SAMPLE_DOCUMENTS = 6_000
 FEATURE_BITS = 18
+#: Bytes of text handled at a time; the features of a text take about forty times its size while they are made.
+FEATURE_BLOCK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -37,21 +39,25 @@ def _features(batch, column: str) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(batch.column(column), SPACED_FOLDED)
     owner, counts, size = words.owner(), words.counts, words.ends - words.starts
     data = SPACED_FOLDED.folded[words.data]
-    kinds = [words.hashes]
+
+    def keys(owners: np.ndarray, h: np.ndarray) -> np.ndarray:
+        return np.unique(owners.astype(np.uint64) << np.uint64(FEATURE_BITS) | h >> np.uint64(64 - FEATURE_BITS))
+
+    found = [keys(owner, words.hashes)]
     for seed, length, ends in ((1, 5, False), (2, 3, True)):
         h = np.full(len(size), seed, np.uint64)
         for k in range(length):
             at = words.ends - 1 - k if ends else words.starts + k
             h = h * np.uint64(257) + np.where(k < size, data[np.clip(at, 0, max(0, len(data) - 1))], 0).astype(np.uint64)
-        kinds.append(mix(h))
+        found.append(keys(owner, mix(h)))
     repeated = np.zeros(len(size), bool)
     repeated[1:] = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
-    marks = np.append(0, np.cumsum(((data >= 0x21) & (data < 0x30) & (data != 0x2C) & (data != 0x2E)) | (data == 0x7C)))
-    shares = [np.bincount(owner, flags, len(counts)) * 10 // np.maximum(counts, 1) for flags in (repeated, marks[words.ends] > marks[words.starts])]
-    kinds += [mix((s.astype(np.uint64) + np.uint64(100 * (k + 3)))) for k, s in enumerate(shares)]
-    owners = np.concatenate([np.tile(owner, 3), np.tile(np.arange(len(counts)), 2)]).astype(np.uint64)
-    keys = np.unique(owners << np.uint64(FEATURE_BITS) | np.concatenate(kinds) >> np.uint64(64 - FEATURE_BITS))
-    return (keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(keys >> np.uint64(FEATURE_BITS), np.arange(len(counts) + 1))
+    marks = np.append(0, np.cumsum(((data >= 0x21) & (data < 0x30) & (data != 0x2C) & (data != 0x2E)) | (data == 0x7C), dtype=np.int32))
+    for k, flags in enumerate((repeated, marks[words.ends] > marks[words.starts])):
+        share = np.bincount(owner, flags, len(counts)) * 10 // np.maximum(counts, 1)
+        found.append(keys(np.arange(len(counts)), mix(share.astype(np.uint64) + np.uint64(100 * (k + 3)))))
+    distinct = np.unique(np.concatenate(found))
+    return (distinct & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32), np.searchsorted(distinct >> np.uint64(FEATURE_BITS), np.arange(len(counts) + 1))
 
 
 def _sigmoid(x):
@@ -88,7 +94,7 @@ def fit(docs: DataFrame, grades: DataFrame, n_grades: int, sample: int = SAMPLE_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(rated), "id")
 
     def run(batches):
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", FEATURE_BLOCK_BYTES):
             yield pa.record_batch([batch.column("id").cast(pa.int64()), batch.column("grade"), lists(*_features(batch, "text"))], ["id", "grade", "features"])
 
     rows = texts.mapInArrow(run, "id long, grade int, features array<int>").toArrow().combine_chunks().sort_by([("id", "ascending"), ("grade", "ascending")])
@@ -109,7 +115,7 @@ def grade(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataF
 
     def run(batches):
         weights, thresholds = shared.value.weights, shared.value.thresholds
-        for batch in blocks(batches, text_col):
+        for batch in blocks(batches, text_col, FEATURE_BLOCK_BYTES):
             features, bounds = _features(batch, text_col)
             sums = np.append(0.0, np.cumsum(weights[features], dtype=np.float64))
             tails = _sigmoid((sums[bounds[1:]] - sums[bounds[:-1]])[:, None] - thresholds[None, :])

@@ -153,13 +153,13 @@ def covered(at: np.ndarray, length: np.ndarray | int, total: int) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``BLOCK_BYTES`` of text; a longer text is a slice of its own."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text; a longer text is a slice of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(a, b - a)
