@@ -13,6 +13,9 @@ from __future__ import annotations
 # fraction, optional ``Z`` or ``+HH:MM`` / ``-HH:MM`` offset (none means UTC).
 ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 
+# How such a text ends if it names its offset.
+OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+
 # Text that reads as a number after trimming: decimal or exponent notation,
 # or an infinity; NaN is not a number here.
 NUMERIC_TEXT_PATTERN = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*$"
@@ -62,9 +65,13 @@ def nonempty_string(j: str, s: str) -> str:
 
 
 def iso_timestamp(j: str, s: str) -> str:
-    """A JSON string field parsed as an extended ISO-8601 instant, NULL when not possible."""
+    """A JSON string field parsed as an extended ISO-8601 instant, NULL when not possible.
+
+    A time without an offset is UTC, whatever the session's time zone.
+    """
+    zone = f"CASE WHEN {s} RLIKE {sql_literal(OFFSET_PATTERN)} THEN '' ELSE 'Z' END"
     return (f"CASE WHEN {is_json_string(j)} AND {s} RLIKE {sql_literal(ISO_8601_PATTERN)} "
-            f"THEN try_cast({s} AS TIMESTAMP) END")
+            f"THEN try_cast(concat({s}, {zone}) AS TIMESTAMP) END")
 
 
 def numeric_value(j: str, s: str, allow_nan: bool = False) -> str:

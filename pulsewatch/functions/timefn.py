@@ -32,12 +32,15 @@ def floor_ts(col: Column, width_seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+def utc_date(col: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86_400).cast("int"))
+
+
 def floor_instant(dt: datetime, width_seconds: int) -> datetime:
     epoch = datetime(1970, 1, 1)
     micros = int((dt - epoch).total_seconds() * MICROS_PER_SECOND)
     width = int(width_seconds) * MICROS_PER_SECOND
-    from datetime import timedelta
-
     return epoch + timedelta(microseconds=micros - micros % width)
 
 

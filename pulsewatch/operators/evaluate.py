@@ -12,23 +12,26 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DETECTOR_METHODS, METHOD_ALL, SOURCES, SourceSpec
 from ..functions.ids import stable_uuid
 from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant, ts_literal
+from . import series as S
 from .quality import window_grid
 from .quantiles import exact_quantiles
 from .rollup import LATENCY_QUANTILES
 
 
+def _is_injected() -> Column:
+    return F.coalesce(F.expr("to_json(try_variant_get(try_parse_json(attributes_json), '$.injected_anomaly', 'variant')) = 'true'"), F.lit(False))
+
+
 def ground_truth(silver: DataFrame) -> DataFrame:
     """Distinct event ids whose attributes hold ``injected_anomaly`` equal to JSON true."""
-    v = "try_parse_json(attributes_json)"
-    flag = F.expr(f"to_json(try_variant_get({v}, '$.injected_anomaly', 'variant')) = 'true'")
-    kind = F.expr(f"try_variant_get({v}, '$.injected_anomaly_type', 'string')")
-    labelled = silver.where(flag).select("event_id", "source", kind.alias("injected_anomaly_type"), "event_ts")
+    kind = F.expr("try_variant_get(try_parse_json(attributes_json), '$.injected_anomaly_type', 'string')")
+    labelled = silver.where(_is_injected()).select("event_id", "source", kind.alias("injected_anomaly_type"), "event_ts")
     return labelled
 
 
@@ -170,3 +173,27 @@ def evaluation_runs(scores: DataFrame, window_minutes: int, match_method: str =
         "window_start", "window_end", "source", "throughput_events", "eps", "latency_p50_seconds",
         "latency_p95_seconds", "tp", "fp", "fn", "precision", "recall", "f1",
         F.current_timestamp().alias("created_ts"), details.alias("details_json"), "method")
+
+
+def tune_ewma_threshold(silver: DataFrame, lowest: float = 2.0, step: float = 0.5, steps: int = 21, from_point: int = 30,
+                        sources: tuple[SourceSpec, ...] = SOURCES) -> DataFrame:
+    """Score every threshold for the prior z-score against the labels, and mark the best of each source.
+
+    All thresholds come from one pass: rows are counted by the highest threshold that they reach, and sums over the higher
+    ones give the flagged rows of each. A row without a z-score, or before a series' 30th point, is never flagged.
+    """
+    spark = silver.sparkSession
+    scored = S.ewma_scores(silver.withColumn("truth", _is_injected()), keep=("truth",))
+    z = F.when(F.col("point_index") >= from_point, F.abs("prior_z"))
+    reached = F.when(z >= lowest, F.least(F.floor((z - lowest) / step), F.lit(steps - 1))).otherwise(-1).cast("int")
+    counts = scored.groupBy("source", reached.alias("reached")).agg(F.count_if("truth").alias("hits"), F.count_if(~F.col("truth")).alias("misses"))
+    grid = spark.createDataFrame([(s.name, k) for s in sources for k in range(steps)], "source string, k int")
+    at_least = lambda c: F.coalesce(F.sum(F.when(F.col("reached") >= F.col("k"), F.col(c))), F.lit(0))
+    out = grid.join(counts, "source", "left").groupBy("source", "k").agg(
+        at_least("hits").alias("tp"), at_least("misses").alias("fp"), F.coalesce(F.sum("hits"), F.lit(0)).alias("labels"))
+    out = _with_ratios(out.withColumn("fn", F.col("labels") - F.col("tp")))
+    own = Window.partitionBy("source")
+    top = F.max("f1").over(own)
+    out = out.withColumn("_top", top).withColumn("_best", F.max(F.when(F.col("f1") >= F.col("_top") - 1e-9, F.col("k"))).over(own))
+    return out.select("source", (F.col("k") * step + lowest).alias("threshold"), "tp", "fp", "fn", "precision", "recall", "f1",
+                      F.coalesce(F.col("k") == F.col("_best"), F.lit(False)).alias("best"))

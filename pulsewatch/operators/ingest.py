@@ -66,34 +66,38 @@ def _source_reason(spec: SourceSpec) -> str:
     )
 
 
-def parse_messages(messages: DataFrame, sources: tuple[SourceSpec, ...] = SOURCES) -> DataFrame:
+def payload_objects(messages: DataFrame) -> DataFrame:
+    """Messages with ``payload_json``, their payload as text if it is UTF-8, and ``v``, the same parsed, if it is a JSON object."""
+    staged = messages.withColumn("payload_json", F.expr(
+        "CASE WHEN value IS NOT NULL AND is_valid_utf8(CAST(value AS STRING)) THEN CAST(value AS STRING) END"))
+    # The parser stops after the first value, so the payload is parsed inside an array that something known follows:
+    # text after the object would break the frame or add a second element.
+    staged = staged.withColumn(
+        "framed", F.expr(f"CASE WHEN payload_json RLIKE {J.sql_literal(J.OBJECT_TEXT_PATTERN)} "
+                         "THEN try_parse_json(concat('{\"p\":[', payload_json, '],\"end\":', length(payload_json), '}')) END"))
+    return staged.withColumn(
+        "v", F.expr("CASE WHEN try_variant_get(framed, '$.end', 'bigint') = length(payload_json) "
+                    "AND try_variant_get(framed, '$.p[1]', 'variant') IS NULL "
+                    "THEN try_variant_get(framed, '$.p[0]', 'variant') END")).drop("framed")
+
+
+def parse_messages(messages: DataFrame, sources: tuple[SourceSpec, ...] = SOURCES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message once; keep position, envelope, reason and silver fields.
 
     Output columns: key_bytes, value, topic, partition, offset, timestamp,
     payload_json, env_event_id, env_source, event_ts, reason, and the silver
     candidates sv_event_id, sv_source, sv_key, sv_value, attributes_json,
-    plus pre_key / pre_value (key and value as readable before validation).
+    plus pre_key / pre_value (key and value as readable before validation)
+    and the further columns named in ``keep``.
     """
     names = _field_names(sources)
     text_fields = ["event_id", "source", "event_ts", *{s.key_field for s in sources},
                    *{s.value_field for s in sources}]
-    staged = messages.select(
-        F.col("key").alias("key_bytes"), "value", "topic", "partition", "offset", "timestamp",
-        F.expr("CASE WHEN value IS NOT NULL AND is_valid_utf8(CAST(value AS STRING)) "
-               "THEN CAST(value AS STRING) END").alias("payload_json"),
-    )
-    # The parser stops after the first value, so the payload is parsed inside an array that something known follows:
-    # text after the object would break the frame or add a second element.
-    staged = staged.withColumn(
-        "framed", F.expr(f"CASE WHEN payload_json RLIKE {J.sql_literal(J.OBJECT_TEXT_PATTERN)} "
-                         "THEN try_parse_json(concat('{\"p\":[', payload_json, '],\"end\":', length(payload_json), '}')) END"))
-    staged = staged.withColumn(
-        "v", F.expr("CASE WHEN try_variant_get(framed, '$.end', 'bigint') = length(payload_json) "
-                    "AND try_variant_get(framed, '$.p[1]', 'variant') IS NULL "
-                    "THEN try_variant_get(framed, '$.p[0]', 'variant') END"))
+    staged = payload_objects(messages.select(
+        F.col("key").alias("key_bytes"), "value", "topic", "partition", "offset", "timestamp", *keep))
     staged = staged.select(
         "key_bytes", "value", "topic", "partition", "offset", "timestamp", "payload_json",
-        F.col("v").isNotNull().alias("is_object"),
+        *keep, F.col("v").isNotNull().alias("is_object"),
         *[F.expr(J.field_json("v", n)).alias(_j(n)) for n in names],
         *[F.expr(J.field_string("v", n)).alias(_s(n)) for n in dict.fromkeys(text_fields)],
     )
@@ -127,7 +131,7 @@ def parse_messages(messages: DataFrame, sources: tuple[SourceSpec, ...] = SOURCE
         return F.expr(f"CASE {expr} END")
 
     return staged.select(
-        "key_bytes", "value", "topic", "partition", "offset", "timestamp", "payload_json",
+        "key_bytes", "value", "topic", "partition", "offset", "timestamp", "payload_json", *keep,
         # Nondeterministic, so Catalyst keeps filters that refer to it above
         # this projection (see ``valid_rows``).
         F.spark_partition_id().alias("_task"),
@@ -183,17 +187,18 @@ def validate_events(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).select(*POSITION_COLUMNS, "reason").dropDuplicates(list(POSITION_COLUMNS))
 
 
-def silver_from_parsed(parsed: DataFrame) -> DataFrame:
-    """First valid arrival per event id, in arrival order (timestamp, partition, offset)."""
+def silver_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """First valid arrival per event id, in arrival order (timestamp, partition, offset), with the columns in ``keep``."""
     valid = valid_rows(parsed)
     row = F.struct(
         F.col("sv_source").alias("source"), F.col("event_ts").alias("event_ts"),
         F.col("sv_key").alias("key"), F.col("sv_value").alias("value"),
-        F.col("attributes_json").alias("attributes_json"), F.col("timestamp").alias("ingest_ts"),
+        F.col("attributes_json").alias("attributes_json"), F.col("timestamp").alias("ingest_ts"), *keep,
     )
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     first = valid.groupBy(F.col("sv_event_id").alias("event_id")).agg(F.min_by(row, order).alias("r"))
-    return first.select("event_id", "r.source", "r.event_ts", "r.key", "r.value", "r.attributes_json", "r.ingest_ts")
+    return first.select("event_id", "r.source", "r.event_ts", "r.key", "r.value", "r.attributes_json", "r.ingest_ts",
+                        *[f"r.{c}" for c in keep])
 
 
 def silver_ingest(messages: DataFrame) -> DataFrame:

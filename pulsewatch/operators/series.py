@@ -14,20 +14,19 @@ windows are never partitioned by the series alone:
    evaluated inside one chunk.
 
 Rolling features then use ordinary window functions over
-(series, chunk); the EWMA recurrence folds each chunk in a grouped pandas
-function.  Old points weigh ``(1 - a)^k`` in the EWMA, so with a halo where
-that weight falls below double precision (about 400 points at span 20) the
-chunked result equals the whole-series recurrence.
+(series, chunk).  The EWMA reaches back without limit, so its chunks share no
+rows; each is summed up by five numbers, from which its last mean and variance
+follow for any state it may start in.  Composing these along a series gives
+every chunk its true starting state.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..config import SERIES_COLS
 
@@ -119,83 +118,136 @@ def rolling_features(silver: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     return feats.select("event_id", "source", "key", "event_ts", *FEATURE_COLS)
 
 
-def ewma_halo(span: float) -> int:
-    """Points after which an old point's EWMA weight drops below double precision."""
-    a = 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(1e-17) / math.log(1.0 - a)))
+#: Points that one vectorised step of the EWMA advances in parallel blocks of this length.
+EWMA_BLOCK = 64
+
+
+def _steps(blocks: np.ndarray, a: float, mean: np.ndarray, var: np.ndarray):
+    """The recurrence over the columns of ``blocks``, for all rows at once: mean and variance at every point."""
+    m, v = np.empty_like(blocks), np.empty_like(blocks)
+    for i in range(blocks.shape[1]):
+        x = blocks[:, i]
+        mean = mean + a * (x - mean)
+        off = x - mean
+        var = var + a * (off * off - var)
+        m[:, i], v[:, i] = mean, var
+    return m, v
 
 
-def ewma_fold(x: np.ndarray, a: float):
-    """The EWMA recurrence over ``x``: mean, variance and the previous point's mean and variance.
+def ewma_advance(summary, a: float, mean: float, var: float) -> tuple[float, float]:
+    """Mean and variance after the points of a summary, from those before.
 
-    ``m[0] = x[0]``, ``v[0] = 0``; ``m += a (x - m)`` and ``v += a ((x - m)^2 - v)``
-    keep a constant run at exactly zero variance.
+    ``summary`` is ``(n, first, mean, var, deviations)``: the number of points, the state that they lead to from a mean equal to
+    ``first`` and no variance, and the sum of their deviations from the mean on that way. Another starting mean shifts each later
+    mean by a share that shrinks with every point, so the last mean is linear in it, and the last variance quadratic.
     """
-    n = len(x)
-    m = np.empty(n)
-    v = np.empty(n)
-    pm = np.full(n, np.nan)
-    pv = np.full(n, np.nan)
-    if n == 0:
-        return m, v, pm, pv
-    mc = float(x[0])
-    vc = 0.0
-    m[0] = mc
-    v[0] = vc
-    xs = x.tolist()
-    for i in range(1, n):
-        pm[i] = mc
-        pv[i] = vc
-        xi = xs[i]
-        mc = mc + a * (xi - mc)
-        d = xi - mc
-        vc = vc + a * (d * d - vc)
-        m[i] = mc
-        v[i] = vc
-    return m, v, pm, pv
-
-
-EWMA_SCHEMA = ("event_id string, source string, key string, event_ts timestamp, value double, point_index long, "
-               "series_points long, ewma_mean double, ewma_std double, z double, prior_mean double, "
-               "prior_std double, prior_z double")
-
-
-def _ewma_group(a: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    n, first, last_mean, last_var, deviations = summary
+    kept = (1 - a) ** n
+    shift = mean - first
+    return (last_mean + kept * shift,
+            last_var + kept * var - 2 * shift * a * kept * deviations + shift * shift * kept * (1 - a) * (1 - kept))
+
+
+def _summaries(blocks: np.ndarray, a: float):
+    first = blocks[:, 0]
+    m, v = _steps(blocks, a, first, np.zeros(len(blocks)))
+    return np.full(len(blocks), blocks.shape[1]), first, m[:, -1], v[:, -1], (blocks - m).sum(1)
+
+
+def ewma_run(x: np.ndarray, a: float, mean: float | None = None, var: float = 0.0):
+    """Mean and variance at each point of ``x`` after a starting state; without one, the first value is the first mean.
+
+    Blocks of points are summed up side by side, the summaries are composed, and all blocks then run from their true state.
+    """
+    m, v = np.empty(len(x)), np.empty(len(x))
+    whole = len(x) // EWMA_BLOCK * EWMA_BLOCK
+    mean = float(x[0]) if mean is None and len(x) else mean
+    if whole:
+        blocks = x[:whole].reshape(-1, EWMA_BLOCK)
+        starts = np.empty((2, len(blocks)))
+        for k, summary in enumerate(zip(*(c.tolist() for c in _summaries(blocks, a)), strict=True)):
+            starts[:, k] = mean, var
+            mean, var = ewma_advance(summary, a, mean, max(var, 0.0))
+        bm, bv = _steps(blocks, a, starts[0], np.maximum(starts[1], 0.0))
+        m[:whole], v[:whole] = bm.ravel(), bv.ravel()
+        mean, var = m[whole - 1], v[whole - 1]
+    if whole < len(x):
+        bm, bv = _steps(x[None, whole:], a, np.array([mean]), np.array([var]))
+        m[whole:], v[whole:] = bm[0], bv[0]
+    return m, v
+
+
+SUMMARY_SCHEMA = "source string, key string, _chunk long, n long, first double, mean double, var double, deviations double"
+
+
+def ewma_summary(x: np.ndarray, a: float) -> tuple[int, float, float, float, float]:
+    """What :func:`ewma_advance` needs to know of the points ``x``."""
+    m, v = ewma_run(x, a)
+    return len(x), float(x[0]), float(m[-1]), float(v[-1]), float((x - m).sum())
+
+
+EWMA_COLS = ("ewma_mean", "ewma_std", "z", "prior_mean", "prior_std", "prior_z")
+
+
+def _score_chunk(a: float):
+    def run(pdf: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("point_index", kind="mergesort")
         x = pdf["value"].to_numpy(dtype=float)
-        m, v, pm, pv = ewma_fold(x, a)
-        std = np.sqrt(v)
-        pstd = np.sqrt(pv)
+        known = len(start) > 0
+        mean, var = (float(start["mean"].iloc[0]), float(start["var"].iloc[0])) if known else (None, 0.0)
+        m, v = ewma_run(x, a, mean, var)
+        pm, pv = np.r_[mean if known else np.nan, m[:-1]], np.r_[var if known else np.nan, v[:-1]]
+        std, pstd = np.sqrt(v), np.sqrt(pv)
         with np.errstate(divide="ignore", invalid="ignore"):
             z = np.where(v > 0, (x - m) / std, np.nan)
             pz = np.where(pv > 0, (x - pm) / pstd, np.nan)
-        out = pd.DataFrame({
-            "event_id": pdf["event_id"].to_numpy(), "source": pdf["source"].to_numpy(), "key": pdf["key"].to_numpy(),
-            "event_ts": pdf["event_ts"].to_numpy(), "value": x, "point_index": pdf["point_index"].to_numpy(),
-            "series_points": pdf["series_points"].to_numpy(),
-            "ewma_mean": m, "ewma_std": std, "z": z, "prior_mean": pm, "prior_std": pstd, "prior_z": pz,
-        })
-        keep = ~pdf["_halo"].to_numpy(dtype=bool)
-        return out[keep]
+        return pdf.drop(columns="_chunk").assign(ewma_mean=m, ewma_std=std, z=z, prior_mean=pm, prior_std=pstd, prior_z=pz)
 
     return run
 
 
+def _chunk_starts(rows: DataFrame, a: float, chunk_rows: int) -> DataFrame:
+    """Mean and variance before each chunk but the first of its series. Series of one chunk have no row."""
+
+    def summed(pdf: pd.DataFrame) -> pd.DataFrame:
+        names = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
+        if pdf["series_points"].iloc[0] <= chunk_rows:
+            return pd.DataFrame(columns=names)
+        x = pdf.sort_values("point_index", kind="mergesort")["value"].to_numpy(dtype=float)
+        return pd.DataFrame([(pdf["source"].iloc[0], pdf["key"].iloc[0], pdf["_chunk"].iloc[0], *ewma_summary(x, a))], columns=names)
+
+    def composed(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        mean, var, out = float(pdf["first"].iloc[0]), 0.0, []
+        for row in pdf.itertuples(index=False):
+            out.append((mean, var))
+            mean, var = ewma_advance(tuple(row)[3:], a, mean, var)
+            var = max(var, 0.0)
+        return pdf[["source", "key", "_chunk"]].assign(mean=[m for m, _ in out], var=[v for _, v in out]).iloc[1:]
+
+    chunks = rows.groupBy(*SERIES_COLS, "_chunk").applyInPandas(summed, SUMMARY_SCHEMA)
+    return chunks.groupBy(*SERIES_COLS).applyInPandas(composed, "source string, key string, _chunk long, mean double, var double")
+
+
 def ewma_indexed(indexed: DataFrame, span: float = 20.0, chunk_rows: int = 50_000) -> DataFrame:
-    """EWMA mean, deviation and z-scores (own and prior) for indexed series rows."""
+    """EWMA mean, deviation and z-scores (own and prior) for indexed series rows; their other columns stay.
+
+    No task holds more than ``chunk_rows`` points of a series. The rows are shuffled once: both the summaries and the scores
+    read the same exchange.
+    """
     a = 2.0 / (span + 1.0)
-    halo = min(ewma_halo(span), chunk_rows)
-    h = with_halo(indexed.select("event_id", *SERIES_COLS, "event_ts", "value", "point_index", "series_points"),
-                  chunk_rows, halo)
-    out = h.groupBy(*SERIES_COLS, "_chunk").applyInPandas(_ewma_group(a), EWMA_SCHEMA)
+    rows = indexed.withColumn("_chunk", F.expr(f"(point_index - 1) div {int(chunk_rows)}"))
+    schema = StructType([*indexed.schema.fields, *(StructField(c, DoubleType()) for c in EWMA_COLS)])
+    by_chunk = [*SERIES_COLS, "_chunk"]
+    starts = _chunk_starts(rows, a, chunk_rows)
+    out = rows.groupBy(*by_chunk).cogroup(starts.groupBy(*by_chunk)).applyInPandas(_score_chunk(a), schema)
     nan_to_null = ["z", "prior_mean", "prior_std", "prior_z"]
     return out.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) if c in nan_to_null else F.col(c)
                         for c in out.columns])
 
 
-def ewma_scores(silver: DataFrame, span: float = 20.0, bucket_seconds: int = 600) -> DataFrame:
-    idx = index_series(silver.select("event_id", *SERIES_COLS, "event_ts", "value"), bucket_seconds)
+def ewma_scores(silver: DataFrame, span: float = 20.0, bucket_seconds: int = 600, keep: tuple[str, ...] = ()) -> DataFrame:
+    idx = index_series(silver.select("event_id", *SERIES_COLS, "event_ts", "value", *keep), bucket_seconds)
     return ewma_indexed(idx, span)
 
 

@@ -2,6 +2,10 @@
 
 ``as_of`` is the report time of a pass; it defaults to the end of the
 bundled example data and should be set to the trigger time in production.
+
+Jobs that store their result take ``lake``, the folder of the stored tables,
+and return the rows of this run; without one they write to a new folder under
+the session's shared folder.
 """
 
 from __future__ import annotations
@@ -10,16 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF
+from ..operators import audit as AU
 from ..operators import detect as D
 from ..operators import evaluate as E
 from ..operators import forest as FO
+from ..operators import incidents as IN
 from ..operators import ingest as I
 from ..operators import quality as Q
 from ..operators import reconcile as R
 from ..operators import reports as V
 from ..operators import rollup as A
 from ..operators import series as S
+from ..operators import trends as T
+from ..session import new_run_dir, written
+from ..sources import sinks
 from ..sources.tables import read_history, read_raw
+from . import writers as W
 
 # Start of the history that backfills grade window by window.
 DEFAULT_HISTORY_START = "2024-05-06 00:00:00"
@@ -37,6 +47,17 @@ def _dq(spark, data_dir):
     return read_history(spark, data_dir, "dq_history")
 
 
+def _saved(rows: DataFrame, lake: str | None, label: str, save) -> DataFrame:
+    """Compute the rows once, let ``save(rows, lake)`` store them, and return them."""
+    rows = written(rows, label)
+    save(rows, lake or new_run_dir(rows.sparkSession, label))
+    return rows
+
+
+def _save_alerts(rows: DataFrame, lake: str) -> None:
+    sinks.insert_if_absent(rows, W.table(lake, "alerts"), ["alert_id"])
+
+
 # Ingest
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +76,32 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.route_dead_letters(read_raw(spark, data_dir))
 
 
-def dead_letter_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_republish(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Send every rejected message once to the ``dead_letter_topic`` folder of ``lake``; returns the messages."""
     dead = I.dead_letters_from_parsed(I.parse_messages(read_raw(spark, data_dir)))
-    return I.dead_letter_messages(dead)
+    sent = _saved(dead, lake, "dead-letters", lambda rows, to: sinks.republish_dead_letters(rows, W.table(to, "dead_letter_topic")))
+    return I.dead_letter_messages(sent)
+
+
+def dead_letter_recovery(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Mend rejected messages and insert those that now pass into silver."""
+    return _saved(AU.dead_letter_recovery(read_raw(spark, data_dir)), lake, "recovered",
+                  lambda rows, to: W.insert_silver(rows.drop("repaired"), to))
 
 
-def silver_replay_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.silver_replay_from_bronze(bronze_ingest(spark, data_dir))
+def silver_replay_from_bronze(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Store bronze, then rebuild silver and the dead letters from the stored table alone."""
+    lake = lake or new_run_dir(spark, "replay")
+    W.insert_bronze(bronze_ingest(spark, data_dir), lake)
+    return W.replay_silver(spark, lake)
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.ingest_audit(read_raw(spark, data_dir))
+
+
+def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.payload_profile(read_raw(spark, data_dir))
 
 
 def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +136,13 @@ def dq_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame
     return Q.dq_run(_silver(spark, data_dir), as_of)
 
 
-def dq_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start=DEFAULT_HISTORY_START) -> DataFrame:
-    return Q.dq_backfill(_silver(spark, data_dir), start, as_of)
+def dq_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start=DEFAULT_HISTORY_START, lake: str | None = None) -> DataFrame:
+    return _saved(Q.dq_backfill(_silver(spark, data_dir), start, as_of), lake, "dq-backfill",
+                  lambda rows, to: sinks.append_log(rows, W.table(to, "dq_results"), ["run_id", "check_name"]))
+
+
+def dq_history_window(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    return T.dq_history_window(_dq(spark, data_dir), start, end)
 
 
 def dq_prevalidation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -155,8 +200,8 @@ def detect_ewma(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
     return D.detect_ewma(_silver(spark, data_dir), _alerts(spark, data_dir), as_of)
 
 
-def ewma_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.ewma_backfill(_silver(spark, data_dir))
+def ewma_backfill(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    return _saved(D.ewma_backfill(_silver(spark, data_dir)), lake, "ewma-backfill", _save_alerts)
 
 
 def percentile_cut(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +220,16 @@ def detect_iforest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return FO.detect_iforest(_silver(spark, data_dir), _alerts(spark, data_dir), as_of)
 
 
-def iforest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FO.iforest_backfill(_silver(spark, data_dir))
+def iforest_backfill(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    return _saved(FO.iforest_backfill(_silver(spark, data_dir)), lake, "iforest-backfill", _save_alerts)
+
+
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.value_drift(_silver(spark, data_dir))
+
+
+def social_price_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.social_price_lead(_silver(spark, data_dir))
 
 
 def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +255,10 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.confusion_counts(_silver(spark, data_dir), _alerts(spark, data_dir))
 
 
+def tune_ewma_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.tune_ewma_threshold(_silver(spark, data_dir))
+
+
 def evaluation_recent(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return V.evaluation_recent(read_history(spark, data_dir, "evaluation_history"), as_of)
 
@@ -249,6 +306,10 @@ def alert_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return V.alert_counts(_alerts(spark, data_dir), as_of)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.alert_incidents(_alerts(spark, data_dir))
+
+
 # Reconciliation
 
 def reconcile_stream_batch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6.0) -> DataFrame:
@@ -259,6 +320,22 @@ def reconcile_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return R.reconcile(_silver(spark, data_dir), _dq(spark, data_dir), as_of, None)
 
 
+def reconcile_stored(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lake: str | None = None) -> DataFrame:
+    """Compare the stored minute aggregates of stream and batch, and upsert the comparison table."""
+    rows = R.reconcile_stored(*_aggregates(spark, data_dir), _dq(spark, data_dir), as_of)
+    return _saved(rows, lake, "comparison", W.store_comparison)
+
+
+def repair_gold(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Fill the holes of the stored stream aggregates from the batch aggregates, and upsert the gold table."""
+    return _saved(R.repair_gold(*_aggregates(spark, data_dir)), lake, "repaired",
+                  lambda rows, to: W.store_gold(rows.drop("taken_from", "stream_count"), to))
+
+
+def _aggregates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_history(spark, data_dir, "gold_aggregates"), read_history(spark, data_dir, "batch_aggregates")
+
+
 def root_cause_tags(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6.0) -> DataFrame:
     silver = _silver(spark, data_dir)
     start = A.batch_window_start(as_of, hours)
@@ -315,9 +392,6 @@ def export_results(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     ``out_dir`` defaults to a new run folder under the session's shared folder.
     """
-    from ..session import new_run_dir
-    from ..sources.sinks import export_csv
-
     target = out_dir or new_run_dir(spark, "export")
     tables = {
         "alerts": _alerts(spark, data_dir),
@@ -325,5 +399,5 @@ def export_results(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "evaluation_runs": read_history(spark, data_dir, "evaluation_history"),
         "stream_batch_comparison": reconcile_stream_batch(spark, data_dir, as_of),
     }
-    counts = [(name, export_csv(df, f"{target.rstrip('/')}/{name}")) for name, df in tables.items()]
+    counts = [(name, sinks.export_csv(df, f"{target.rstrip('/')}/{name}")) for name, df in tables.items()]
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")

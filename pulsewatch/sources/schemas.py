@@ -46,6 +46,9 @@ DLQ_SCHEMA = T.StructType([
     T.StructField("created_ts", T.TimestampType()),
 ])
 
+# Dead letters as stored, with the time their message arrived.
+STORED_DLQ_SCHEMA = T.StructType([*DLQ_SCHEMA.fields, T.StructField("message_ts", T.TimestampType())])
+
 ALERT_SCHEMA = T.StructType([
     T.StructField("alert_id", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -106,14 +109,6 @@ METRIC_SCHEMA = T.StructType([
     T.StructField("labels_json", T.StringType()),
 ])
 
-# Stored tables of the monitoring logs, by table name in a data folder.
-HISTORY_SCHEMAS = {
-    "alert_history": ALERT_SCHEMA,
-    "dq_history": DQ_SCHEMA,
-    "evaluation_history": EVALUATION_SCHEMA,
-    "metric_history": METRIC_SCHEMA,
-}
-
 GOLD_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("source", T.StringType()),
@@ -124,3 +119,15 @@ GOLD_SCHEMA = T.StructType([
     T.StructField("max_value", T.DoubleType()),
     T.StructField("last_updated_ts", T.TimestampType()),
 ])
+
+BATCH_AGGREGATE_SCHEMA = T.StructType([*GOLD_SCHEMA.fields[:-1], T.StructField("computed_ts", T.TimestampType())])
+
+# Tables that earlier passes stored, by their name in a data folder.
+HISTORY_SCHEMAS = {
+    "alert_history": ALERT_SCHEMA,
+    "dq_history": DQ_SCHEMA,
+    "evaluation_history": EVALUATION_SCHEMA,
+    "metric_history": METRIC_SCHEMA,
+    "gold_aggregates": GOLD_SCHEMA,
+    "batch_aggregates": BATCH_AGGREGATE_SCHEMA,
+}

@@ -17,10 +17,14 @@ import os
 import shutil
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import written
+
 
 def _local(path: str) -> str | None:
     if path.startswith("file:"):
@@ -55,27 +59,32 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return reader.parquet(path)
 
 
+def _write_counted(df: DataFrame, write) -> int:
+    """Pass the rows to ``write`` and return how many there were, counted while they are written."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get.get("rows", 0)
+
+
 def append_log(df: DataFrame, path: str, run_keys: Sequence[str], partition_by: Sequence[str] = ()) -> int:
-    """Append result rows unless their run key is already in the log; returns rows written."""
-    spark = df.sparkSession
-    existing = read_table(spark, path)
-    rows = df if existing is None else df.join(existing.select(*run_keys).distinct(), list(run_keys), "left_anti")
-    rows = rows.dropDuplicates(list(run_keys)) if run_keys else rows
-    rows = rows.persist()
-    try:
-        n = rows.count()
-        if n:
-            writer = rows.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-        return n
-    finally:
-        rows.unpersist()
+    """Append result rows unless their run key is already in the log; returns rows written.
+
+    Of a partitioned log only the keys in the partitions of the new rows are read.
+    """
+    existing = read_table(df.sparkSession, path)
+    rows = df.dropDuplicates(list(run_keys)) if run_keys else df
+    if existing is not None:
+        if partition_by:
+            rows = written(rows, "new-rows")
+            places = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+            existing = existing.where(reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(partition_by, place, strict=True)))
+                                                   for place in places), F.lit(False)))
+        rows = rows.join(existing.select(*run_keys), list(run_keys), "left_anti")
+    return _write_counted(rows, lambda new: new.write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
 def insert_if_absent(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> int:
-    """Append the rows whose key is not stored yet (first write wins)."""
+    """Append the rows whose key is not stored yet (first write wins). Equal keys must lie in equal partitions."""
     return append_log(df, path, keys, partition_by)
 
 
@@ -139,17 +148,14 @@ def export_csv(df: DataFrame, path: str) -> int:
     Timestamps are ISO-8601 in UTC, nulls are empty fields, and text with
     commas, quotes or line breaks is quoted with doubled quotes.
     """
-    rows = nested_as_json(df).persist()
-    try:
-        n = rows.count()
+    def write(rows: DataFrame) -> None:
         (rows.write.mode("overwrite")
          .option("header", "true").option("quote", '"').option("escape", '"')
          .option("nullValue", "").option("emptyValue", '""')
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
          .csv(path))
-        return n
-    finally:
-        rows.unpersist()
+
+    return _write_counted(nested_as_json(df), write)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -158,15 +164,18 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").schema(schema).csv(path))
 
 
-def republish_dead_letters(messages: DataFrame, path: str, fmt: str = "parquet", topic: str | None = None,
-                           kafka_options: dict | None = None) -> int:
-    """Send dead-letter messages (``key``, ``value``) to a topic, or append them to a folder."""
-    if fmt == "kafka":
-        writer = messages.select("key", "value").write.format("kafka")
-        for k, v in (kafka_options or {}).items():
-            writer = writer.option(k, v)
-        writer.option("topic", topic).save()
-        return -1
-    n = messages.count()
-    messages.select("key", "value").write.mode("append").parquet(path)
-    return n
+#: Where a dead letter was in the topic.
+DEAD_POSITION = ("kafka_topic", "kafka_partition", "kafka_offset")
+
+
+def republish_dead_letters(dead: DataFrame, path: str) -> int:
+    """Append the original bytes of dead letters, without a key, to a folder; returns the number sent.
+
+    The folder keeps each message's position in the topic, so a message is sent once, however often the job is repeated.
+    """
+    return insert_if_absent(dead.select(F.lit(None).cast("binary").alias("key"), "value", *DEAD_POSITION), path, DEAD_POSITION)
+
+
+def send_dead_letters(dead: DataFrame, topic: str, kafka_options: dict[str, str]) -> None:
+    """Send the original bytes of dead letters, without a key, to a Kafka topic."""
+    dead.select("value").write.format("kafka").options(**kafka_options).option("topic", topic).save()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefn import parse_instant, ts_literal
 from .schemas import HISTORY_SCHEMAS, MESSAGE_SCHEMA
 
 
@@ -37,8 +38,20 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_scan(df)
 
 
+def time_slice(df: DataFrame, column: str, date_column: str, start=None, end=None) -> DataFrame:
+    """Rows with ``start <= column < end``, of a table partitioned by the UTC date of that column.
+
+    Spark cannot derive the dates from a condition on the time, so both are stated; partitions outside are not read.
+    """
+    if start is not None:
+        df = df.where((F.col(date_column) >= F.lit(parse_instant(start).date())) & (F.col(column) >= ts_literal(start)))
+    if end is not None:
+        df = df.where((F.col(date_column) <= F.lit(parse_instant(end).date())) & (F.col(column) < ts_literal(end)))
+    return df
+
+
 def read_history(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the monitoring logs (alerts, DQ results, evaluation runs, metrics)."""
+    """A table that earlier passes stored: alerts, DQ results, evaluation runs, metrics or minute aggregates."""
     schema = HISTORY_SCHEMAS[name]
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -51,6 +51,20 @@ def test_chunked_ewma_equals_one_pass(spark):
             assert many[k][1] == pytest.approx(z, rel=1e-9, abs=1e-9)
 
 
+def test_wide_span_equals_a_loop(spark):
+    import random
+
+    rnd = random.Random(2)
+    values = [50 + rnd.gauss(0, 1) for _ in range(900)] + [50.0] * 500 + [49.0] * 3
+    a, mean, var, want = 2 / 2001, values[0], 0.0, []
+    for x in values:
+        mean += a * (x - mean)
+        var += a * ((x - mean) ** 2 - var)
+        want.append((mean, var**0.5))
+    rows = S.ewma_indexed(S.index_series(series_rows(spark, values)), span=2000, chunk_rows=130).orderBy("point_index").collect()
+    assert [(r.ewma_mean, r.ewma_std) for r in rows] == [(pytest.approx(m, rel=1e-10), pytest.approx(s, rel=1e-7)) for m, s in want]
+
+
 def test_index_counts_across_buckets(spark):
     df = series_rows(spark, range(500), step=7.3).unionByName(series_rows(spark, range(40), key="J"))
     rows = S.index_series(df, bucket_seconds=60).collect()
@@ -135,6 +149,31 @@ def test_sequential_cooldown(spark):
     assert kept == ["c0", "c180", "c400"]
 
 
+def test_sequential_cooldown_equals_a_loop(spark):
+    import random
+
+    rnd = random.Random(5)
+    # One candidate a second for more than an hour, sparse ones, several at the same time, and times on both sides of an hour.
+    seconds = {"dense": range(3000, 7500), "sparse": sorted(rnd.choices(range(20000), k=300)), "pairs": [s for s in range(3300, 4000, 7) for _ in "ab"]}
+    rows = [(f"{key}{i:05d}", "stock", key, T0 + timedelta(seconds=s)) for key, times in seconds.items() for i, s in enumerate(times)]
+    rnd.shuffle(rows)
+    want, last = [], {}
+    for event_id, _, key, ts in sorted(rows, key=lambda r: (r[2], r[3], r[0])):
+        if key not in last or ts - last[key] > timedelta(seconds=120):
+            last[key] = ts
+            want.append(event_id)
+    cands = spark.createDataFrame(rows, "event_id string, source string, key string, event_ts timestamp")
+    assert sorted(r.event_id for r in D.sequential_cooldown(cands).collect()) == sorted(want)
+
+
+def test_only_earlier_stored_alerts_cover(spark):
+    cands = spark.createDataFrame([(f"c{s}", "stock", "K", "price", T0 + timedelta(seconds=s)) for s in (0, 200, 320, 321)],
+                                  "event_id string, source string, key string, metric_name string, event_ts timestamp")
+    alerts = spark.createDataFrame([("stock", "K", "price", T0 + timedelta(seconds=200), "EWMA_Z")],
+                                   "source string, key string, metric_name string, event_ts timestamp, method string")
+    assert sorted(r.event_id for r in D.not_covered(cands, alerts, "EWMA_Z").collect()) == ["c0", "c321"]
+
+
 def test_unreachable_threshold_rejected():
     with pytest.raises(ValueError):
         D.check_ewma_threshold(3.5, 20)

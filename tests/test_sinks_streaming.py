@@ -64,7 +64,7 @@ def test_stream_silver_equals_batch_across_restart(spark, tmp_path, small_dir):
     q.awaitTermination()
     raw = spark.read.parquet(f"{small_dir}/raw_messages.parquet")
     want = I.silver_ingest(raw)
-    got = spark.read.parquet(silver)
+    got = spark.read.parquet(silver).drop("event_date")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     want_dead = I.route_dead_letters(raw).select("kafka_topic", "kafka_partition", "kafka_offset", "error_type")
@@ -103,7 +103,8 @@ def test_gold_does_not_depend_on_batches(spark, tmp_path, small_dir):
     ahead = rows.limit(1).withColumns({"event_id": F.lit("ahead"), "event_ts": F.expr("ingest_ts + interval 3 days")})
     rows = rows.unionByName(ahead).persist()
     for part in range(4):
-        rows.where(F.expr(f"pmod(hash(event_id), 4) = {part}")).coalesce(1).write.mode("append").parquet(silver)
+        own = rows.where(F.expr(f"pmod(hash(event_id), 4) = {part}")).withColumn("event_date", F.to_date("event_ts"))
+        own.coalesce(1).write.mode("append").partitionBy("event_date").parquet(silver)
     SJ.start_gold_stream(silver_stream(spark, silver, max_files_per_trigger=1), silver, gold, str(tmp_path / "ck"),
                          trigger={"availableNow": True}).awaitTermination()
     want = (rows.where("timestampdiff(MICROSECOND, event_ts, ingest_ts) <= 7200000000")
