@@ -6,8 +6,9 @@ stored in a prefix tree; walking it counts the overlap of a shared path once and
 remaining lengths cannot reach the threshold.
 
 Equal sets are one set from the start. Sets are first compared with one leader per shingle, which connects groups of
-near copies without listing their pairs. Sets still in different groups are compared after that: pair by pair where a
-shingle has few holders, and block by block, one prefix tree against the sets of another block, where it has many.
+near copies without listing their pairs. Sets still in different groups are compared after that. What they share by then is
+mostly passages of many documents, which now count as frequent and move to the end of the order. The rest is compared pair by
+pair where a shingle has few holders, and block by block, one prefix tree against the sets of another block, where it has many.
 """
 
 from __future__ import annotations
@@ -170,9 +171,14 @@ def _set_table(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, set_id long, n_shingles long")
 
 
+def _texts(docs: DataFrame, rows: DataFrame, wanted: DataFrame, most: int) -> DataFrame:
+    """One text for each of the wanted sets, ``most`` at most."""
+    holders = stored(rows.join(small_side(wanted, at_most=most), "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id")).select("id"), "set-holders", most)
+    return docs.join(small_side(holders, at_most=most).withColumnRenamed("id", "holder"), F.expr("id <=> holder"), "left_semi").select("text")
+
+
 def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, most: int, n: int, frequent) -> DataFrame:
     """The shingles of the wanted sets, ``most`` at most, each with its most frequent first, so that similar sets begin alike."""
-    holders = stored(rows.join(small_side(wanted, at_most=most), "set_id", "left_semi").groupBy("set_id").agg(F.min("id").alias("id")).select("id"), "set-holders", most)
 
     def run(batches):
         for batch in blocks(batches, "text"):
@@ -180,8 +186,31 @@ def _contents(docs: DataFrame, rows: DataFrame, wanted: DataFrame, most: int, n:
             order = np.lexsort((h, -_ranks(h, frequent.value), owner))
             yield pa.record_batch([signed(_set_ids(h, bounds)), lists(signed(h[order]), bounds)], ["set_id", "shingles"])
 
-    texts = docs.join(small_side(holders, at_most=most).withColumnRenamed("id", "holder"), F.expr("id <=> holder"), "left_semi").select("text")
-    return texts.mapInArrow(run, "set_id long, shingles array<long>")
+    return _texts(docs, rows, wanted, most).mapInArrow(run, "set_id long, shingles array<long>")
+
+
+def _still_apart(prefixes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Of sets in different groups, the shingles of their prefixes that they share, with ``label``, ``leader`` and ``holders``.
+
+    Two similar sets share many of these, so a set with fewer has no link left to find and is left out.
+    """
+    of_shingle = Window.partitionBy("shingle")
+    grouped = prefixes.join(small_side(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    spread = grouped.withColumns({"low": F.min("label").over(of_shingle), "high": F.max("label").over(of_shingle)}).where("low < high")
+    apart = stored(spread.select("shingle", "set_id", "size", "label", "leader", F.count("*").over(of_shingle).alias("holders")), "apart")
+    own = apart.groupBy("set_id").agg(F.count("*").alias("shared"), F.max("size").alias("size"))
+    able = stored(own.where(f"shared >= 1 + ({percent} * size div 100) div 20").select("set_id"), "able", apart.count())
+    return apart.join(small_side(able), "set_id", "left_semi")
+
+
+def _with_common(frequent: tuple[np.ndarray, np.ndarray], apart: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The known frequent shingles and those that most sets still share, ``size`` more at most."""
+    found = apart.where(F.col("holders") > FEW).groupBy("shingle").agg(F.max("holders").alias("times")).orderBy(F.desc("times"), "shingle").limit(size).toPandas()
+    h = np.append(frequent[0], found["shingle"].to_numpy(np.int64).view(np.uint64))
+    known, at = np.unique(h, return_inverse=True)
+    times = np.zeros(len(known), np.int64)
+    np.maximum.at(times, at, np.append(frequent[1], found["times"].to_numpy(np.int64)))
+    return known, times
 
 
 def _across_blocks(docs: DataFrame, rows: DataFrame, members: DataFrame, n: int, percent: int, frequent) -> DataFrame:
@@ -246,27 +275,28 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 75, id_col: str =
     with a null id takes part; its group is named by the ids in it. Ids are integers.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, n, FREQUENT))
+    share = docs.sparkSession.sparkContext.broadcast
+    frequent = share(_frequent(docs, n, FREQUENT))
     rows = stored(_set_table(docs, n), "sets")
-    of_shingle = Window.partitionBy("shingle")
-    prefixes = _prefixes(docs, n, percent, frequent)
     # Near copies differ by what each has alone, so the set with the fewest rare shingles links with most of them.
-    order = F.struct("rare", "set_id")
-    spread = prefixes.withColumns({"low": F.min("set_id").over(of_shingle), "high": F.max("set_id").over(of_shingle), "leader": F.min(order).over(of_shingle)["set_id"]})
-    shared = stored(spread.where("low < high").drop("low", "high", "rare"), "shared-shingles")
+    of_shingle, order = Window.partitionBy("shingle"), F.struct("rare", "set_id")
+
+    def shared_shingles(prefixes: DataFrame) -> DataFrame:
+        spread = prefixes.withColumns({"low": F.min("set_id").over(of_shingle), "high": F.max("set_id").over(of_shingle), "leader": F.min(order).over(of_shingle)["set_id"]})
+        return stored(spread.where("low < high").drop("low", "high", "rare"), "shared-shingles")
 
+    shared = shared_shingles(_prefixes(docs, n, percent, frequent))
     led = shared.where("set_id <> leader").groupBy(F.col("leader").alias("probe"), F.col("set_id").alias("other"), "size").count()
     pairs = stored(led.where(2 * F.col("count") >= 1 + F.expr("size div 20")).select("probe", "other"), "pairs")
     links = stored(_verified(docs, rows, pairs, n, percent, frequent), "links")
     groups = components(links)
 
-    grouped = shared.join(small_side(groups).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    apart = grouped.withColumns({"low": F.min("label").over(of_shingle), "high": F.max("label").over(of_shingle)}).where("low < high")
-    apart = stored(apart.select("shingle", "set_id", "size", "label", "leader", F.count("*").over(of_shingle).alias("holders")), "apart")
-    # Two similar sets that are still apart share many shingles here, so a set with fewer has no link left to find.
-    own = apart.groupBy("set_id").agg(F.count("*").alias("shared"), F.max("size").alias("size"))
-    open_sets = stored(own.where(f"shared >= 1 + ({percent} * size div 100) div 20").select("set_id"), "open-sets", apart.count())
-    apart = apart.join(small_side(open_sets), "set_id", "left_semi")
+    apart = _still_apart(shared, groups, percent)
+    if not apart.where(F.col("holders") > FEW).isEmpty():
+        again = share(_with_common(frequent.value, apart, FREQUENT))
+        left_open = stored(apart.select("set_id").distinct(), "left-open")
+        texts = _texts(docs, rows, left_open, left_open.count())
+        apart = _still_apart(shared_shingles(_prefixes(texts, n, percent, again)), groups, percent)
     many = stored(apart.where(F.col("holders") > FEW).select("leader", "set_id", "label").distinct(), "many")
     few = apart.where(F.col("holders") <= FEW).select("shingle", "set_id", "size", "label")
     left, right = few.toDF(*(f"{c}_a" for c in few.columns)), few.toDF(*(f"{c}_b" for c in few.columns))

@@ -68,3 +68,21 @@ def test_one_document_stays_per_group(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_that_share_common_passages(spark):
+    """Passages held by more documents than a prefix can tell apart, and edited copies among them."""
+    rng = random.Random(8)
+    passages = [[f"p{k}w{i}" for i in range(60)] for k in range(4)]
+    rows = []
+    for i in range(60):
+        words = [f"o{i}w{j}" for j in range(rng.randrange(100, 400))]
+        for passage in rng.sample(passages, 3):
+            at = rng.randrange(len(words))
+            words[at:at] = passage
+        rows.append((i, " ".join(words), "own"))
+        if i % 4 == 0:
+            rows.append((100 + i, _edited(words, rng, rng.choice([3, 8, 12])), "own"))
+    got = {r.id: r.component_id for r in similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect()}
+    want = _expected(rows)
+    assert got == {i: want[i] for i in got} and len(set(got.values())) < len(got)
