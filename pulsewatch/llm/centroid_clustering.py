@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import discard, lists, stored
+from .frames import discard, stored
 
 #: Widens every comparison of rounded distances, so that rounding never hides a nearer centroid.
 SLACK = 1e-9

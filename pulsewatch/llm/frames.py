@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 import weakref
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -77,3 +78,22 @@ def components(links: DataFrame) -> DataFrame:
 def lists(values, bounds) -> pa.Array:
     """An Arrow list array: row ``i`` holds ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
+def quoted(name: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def sheltered(docs: DataFrame, used: list[str], added: str | None, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator to the columns it uses and give back all columns of ``docs``, with ``added`` at the end.
+
+    The others travel through it inside one column, so none can clash with a name that the operator uses itself. An
+    existing column ``added`` is replaced.
+    """
+    used = list(dict.fromkeys(used))
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in used and c != added}
+    carried = F.struct(F.lit(True).alias("row"), *(quoted(c).alias(name) for c, name in others.items()))
+    out = operator(docs.select(*map(quoted, used), carried.alias("carried_columns")))
+    own = [F.col(f"carried_columns.{others[c]}").alias(c) if c in others else quoted(c) for c in docs.columns if c != added]
+    return out.select(*own, *([quoted(added)] if added else []))

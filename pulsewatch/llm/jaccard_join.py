@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import components, lists, small_side, stored
+from .frames import components, lists, sheltered, small_side, stored
 from .words import SPACED_FOLDED, blocks, mix, ngrams, signed, split_words
 
 #: Shingles whose document frequency is kept for the order; the rest count as rare. Any number gives the same links.
@@ -318,6 +318,10 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Of rows that repeat an id in a group, one stays. A row with a null id stays.
     """
+    return sheltered(docs, [id_col, text_col], None, lambda texts: _keep_one(texts, id_col, text_col, options))
+
+
+def _keep_one(docs: DataFrame, id_col: str, text_col: str, options: dict) -> DataFrame:
     groups = stored(similar_groups(docs, id_col=id_col, text_col=text_col, **options), "groups")
     removed = stored(groups.where("id <> component_id").select("id").distinct(), "removed")
     repeated = stored(groups.where("id = component_id").groupBy("id").count().where("count > 1").select("id"), "repeated")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import small_side, stored
+from .frames import sheltered, small_side, stored
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,6 +42,11 @@ NOTICES = [
     Notice("cc-by-nc", "licensed under cc by nc 4 0"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0"),
     Notice("gpl-3", "this work is licensed under the gnu general public license version 3"),
+    Notice("gpl-family", "is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    Notice("cc0", "to the extent possible under law has waived all copyright and related or neighboring rights to this work"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain"),
     Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 
@@ -60,6 +65,10 @@ def scan(docs: DataFrame, notices: list[Notice] | None = None, percent: int = 90
     ``license`` is replaced.
     """
     notices = [*PHRASES, *NOTICES] if notices is None else notices
+    return sheltered(docs, [text_col], "license", lambda texts: _scan(texts, notices, percent, text_col))
+
+
+def _scan(docs: DataFrame, notices: list[Notice], percent: int, text_col: str) -> DataFrame:
     # Blocks start every `stride` words and are twice as long, so any notice lies whole in one of them.
     stride = max(32, *(len(n.text.split()) for n in notices))
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), _SEPARATORS)
@@ -109,7 +118,7 @@ def scan(docs: DataFrame, notices: list[Notice] | None = None, percent: int = 90
     ).select(F.col("key").alias("_key"), F.struct("n_phrases", "first_word", "last_word", "phrase_labels", "labels", "score").alias("_found")), "licenses")
 
     ends = F.when(words[0] == "", 1).otherwise(0) + F.when((F.size(words) > 1) & (F.element_at(words, -1) == ""), 1).otherwise(0)
-    out = docs.drop("license").withColumns({"_n_words": (F.size(words) - ends).cast("long"), "_key": F.xxhash64(text_col)})
+    out = docs.withColumns({"_n_words": (F.size(words) - ends).cast("long"), "_key": F.xxhash64(text_col)})
     out = out.join(small_side(found, 100), "_key", "left")
     result = F.struct(
         F.col("_n_words").alias("n_words"), F.coalesce("_found.n_phrases", F.lit(0)).cast("long").alias("n_phrases"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import lists
+from .frames import lists, sheltered
 from .words import SPACED_FOLDED, blocks, mix, split_words
 
 #: Rated documents that a model is fitted on, at most: those with the smallest hashes of their ids.
@@ -87,8 +87,11 @@ def fit_ordinal(features: np.ndarray, bounds: np.ndarray, grades: np.ndarray, n_
     return OrdinalModel(weights.astype(np.float32), thresholds)
 
 
-def fit(docs: DataFrame, grades: DataFrame, n_grades: int, sample: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> OrdinalModel:
-    """Fit on at most ``sample`` rated documents. ``grades`` has ``id_col`` and ``grade`` (0 is worst); rows without either are left out."""
+def fit(docs: DataFrame, grades: DataFrame, n_grades: int, sample: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text") -> OrdinalModel | None:
+    """Fit on at most ``sample`` rated documents. ``grades`` has ``id_col`` and ``grade`` (0 is worst); rows without either are left out.
+
+    Without a single rated document there is nothing to learn from, and no model.
+    """
     rated = grades.select(F.col(id_col).alias("id"), F.col("grade").cast("int").alias("grade")).where("id is not null and grade is not null")
     rated = rated.orderBy(F.xxhash64("id"), "id", "grade").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(rated), "id")
@@ -98,20 +101,27 @@ def fit(docs: DataFrame, grades: DataFrame, n_grades: int, sample: int = SAMPLE_
             yield pa.record_batch([batch.column("id").cast(pa.int64()), batch.column("grade"), lists(*_features(batch, "text"))], ["id", "grade", "features"])
 
     rows = texts.mapInArrow(run, "id long, grade int, features array<int>").toArrow().combine_chunks().sort_by([("id", "ascending"), ("grade", "ascending")])
+    if not len(rows):
+        return None
     features = rows.column("features").combine_chunks()
-    sizes = features.value_lengths().to_numpy(zero_copy_only=False) if len(rows) else np.zeros(0, np.int64)
+    sizes = features.value_lengths().to_numpy(zero_copy_only=False)
     return fit_ordinal(np.asarray(features.flatten()), np.append(0, np.cumsum(sizes)).astype(np.int64), rows.column("grade").to_numpy(), n_grades)
 
 
-def grade(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataFrame:
+def grade(docs: DataFrame, model: OrdinalModel | None, text_col: str = "text") -> DataFrame:
     """Add a column ``quality`` to every document: the expected grade and the probability of the top grade.
 
     Every row is kept. A null or empty text has only the features of a text without words and gets their grade. An
-    existing column ``quality`` is replaced.
+    existing column ``quality`` is replaced. Without a model, both values are null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    base = docs.drop("quality")
-    schema = base.withColumn("quality", F.lit(None).cast("struct<expected_grade:double,p_top:double>")).schema
+    return sheltered(docs, [text_col], "quality", lambda texts: _grade(texts, model, text_col))
+
+
+def _grade(base: DataFrame, model: OrdinalModel | None, text_col: str) -> DataFrame:
+    ungraded = base.withColumn("quality", F.struct(*(F.lit(None).cast("double").alias(c) for c in ("expected_grade", "p_top"))))
+    if model is None:
+        return ungraded
+    schema, shared = ungraded.schema, base.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
         weights, thresholds = shared.value.weights, shared.value.thresholds

@@ -49,14 +49,14 @@ def _graded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected grade of every document, and whether it is good rather than poor or toxic."""
+    """Expected grade of every document, and whether it is good rather than poor or toxic. Without ratings all are kept, ungraded."""
     found = _graded(spark, _table(spark, data_dir, "documents"), data_dir)
-    return found.select("doc_id", "quality.expected_grade", "quality.p_top", (F.col("quality.p_top") >= 0.5).alias("kept"))
+    return found.select("doc_id", "quality.expected_grade", "quality.p_top", F.expr("coalesce(quality.p_top >= 0.5, true)").alias("kept"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely good than poor or toxic."""
-    return _graded(spark, docs, data_dir).where("quality.p_top >= 0.5").drop("quality")
+    """Documents that are more likely good than poor or toxic; all of them if no document is rated."""
+    return _graded(spark, docs, data_dir).where("coalesce(quality.p_top >= 0.5, true)").drop("quality")
 
 
 def _mixed(docs: DataFrame) -> DataFrame:
@@ -81,25 +81,24 @@ def domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_rules.judge(_table(spark, data_dir, "documents"), trusted)
 
 
-def _slot_map(docs: DataFrame) -> DataFrame:
-    spark = docs.sparkSession
-    slots = sharding.assign(sharding.slot_bytes(docs), SHARDS)
-    return sharding.save_map(spark, slots, f"{shared_dir(spark)}/slot-map-{uuid.uuid4().hex}", version=1)
+def _slot_map(docs: DataFrame, folder: str | None) -> DataFrame:
+    """The stored slot map in ``folder``, kept up to date; without a folder, a first map in a new one."""
+    return sharding.keep_map(docs, folder or f"{shared_dir(docs.sparkSession)}/slot-map-{uuid.uuid4().hex}", SHARDS)
 
 
-def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_assignment(spark: SparkSession, data_dir: str, map_folder: str | None = None) -> DataFrame:
     """Shard of every document and its place there; the shards hold nearly equal bytes."""
     docs = _table(spark, data_dir, "documents")
-    sized = sharding.place(docs, _slot_map(docs)).select(
+    sized = sharding.place(docs, _slot_map(docs, map_folder)).select(
         "doc_id", "virtual_slot", "shard", sharding.text_bytes(F.col("text")).alias("size"), F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"))
     numbered = sharding.number_in_shard(sized, ["doc_id", "size", "text_crc32"])
     return numbered.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place_in_shard").cast("long").alias("slot"),
                            F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
 
-def into_shards(docs: DataFrame) -> DataFrame:
-    """Every document with its virtual slot and shard."""
-    return sharding.place(docs, _slot_map(docs))
+def into_shards(docs: DataFrame, map_folder: str | None = None) -> DataFrame:
+    """Every document with its virtual slot and shard. A map kept in ``map_folder`` leaves most documents where an earlier run put them."""
+    return sharding.place(docs, _slot_map(docs, map_folder))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

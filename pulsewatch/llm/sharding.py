@@ -11,6 +11,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .frames import sheltered
+
 VIRTUAL_SLOTS = 8192
 
 
@@ -84,6 +86,22 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     return spark.read.schema("slot int, shard int").parquet(f"{folder}/version={version}")
 
 
+def keep_map(docs: DataFrame, folder: str, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The slot map of a folder, brought up to date with the documents and the number of shards.
+
+    The first call fills it; later ones load the latest version, move as few slots as needed and store the result as the next
+    version. If nothing has to move, no version is added.
+    """
+    spark, sizes = docs.sparkSession, slot_bytes(docs, id_col, text_col)
+    folder_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not folder_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder_path):
+        return save_map(spark, assign(sizes, shards), folder, version=1)
+    version = spark.read.parquet(folder).agg(F.max("version")).first()[0]
+    current = {r.slot: r.shard for r in load_map(spark, folder, version).collect()}
+    edited = rebalance(current, sizes, shards)
+    return load_map(spark, folder, version) if edited == current else save_map(spark, edited, folder, version + 1)
+
+
 def place(docs: DataFrame, slot_map: DataFrame, id_col: str = "doc_id", slots: int = VIRTUAL_SLOTS) -> DataFrame:
     """Add ``virtual_slot`` and ``shard`` to every record, replacing columns of these names; no record moves for it."""
     out = docs.drop("virtual_slot", "shard").withColumn("virtual_slot", virtual_slot(F.col(id_col), slots))
@@ -95,6 +113,10 @@ def number_in_shard(placed: DataFrame, order: list[str]) -> DataFrame:
 
     Rows are numbered within their virtual slot; the slots' offsets come from a table of one row per slot.
     """
+    return sheltered(placed, ["shard", "virtual_slot", *order], "place_in_shard", lambda rows: _number(rows, order))
+
+
+def _number(placed: DataFrame, order: list[str]) -> DataFrame:
     counts = placed.groupBy("shard", "virtual_slot").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot")) - F.col("count")
     offsets = counts.select("virtual_slot", before.alias("_before"))

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import small_side, stored
+from .frames import quoted, small_side, stored
 
 #: Stands for all values of a column without a target of their own; they share what the targets leave.
 REST = "(rest)"
@@ -73,21 +73,23 @@ def mix(docs: DataFrame, targets: Mapping[str, tuple[Column, DataFrame]], id_col
     id, the text and the seed only; equal rows fare alike. A null or empty text has no words and is kept with its cell. An
     existing column ``mixing`` is replaced.
     """
-    keys = {f"_key_{axis}": F.coalesce(column.cast("string"), F.lit(REST)) for axis, (column, _) in targets.items()}
+    # Names for the cells that no column of the documents has.
+    free = "_" * (1 + max((len(c) for c in docs.columns), default=0))
+    keys = {f"{free}{axis}": F.coalesce(column.cast("string"), F.lit(REST)) for axis, (column, _) in targets.items()}
     n_words = F.length(F.regexp_replace(F.regexp_replace(F.coalesce(text_col, F.lit("")), r"[^\x20\x09-\x0D]+", "x"), r"[\x20\x09-\x0D]+", ""))
     cells = docs.select(*(c.alias(key) for key, c in keys.items()), n_words.alias("n")).groupBy(*keys).agg(F.sum("n").alias("n"))
     for axis, (_, shares) in targets.items():
         rest = max(0.0, 1 - (shares.agg(F.sum("share")).first()[0] or 0.0))
-        cells = cells.join(shares.select(F.col("value").alias(f"_key_{axis}"), F.col("share").alias(f"share_{axis}")), f"_key_{axis}", "left")
-        cells = cells.withColumns({axis: F.when(F.col(f"share_{axis}").isNull(), REST).otherwise(F.col(f"_key_{axis}")), f"share_{axis}": F.coalesce(f"share_{axis}", F.lit(rest))})
+        cells = cells.join(shares.select(F.col("value").alias(f"{free}{axis}"), F.col("share").alias(f"share_{axis}")), f"{free}{axis}", "left")
+        cells = cells.withColumns({axis: F.when(F.col(f"share_{axis}").isNull(), REST).otherwise(F.col(f"{free}{axis}")), f"share_{axis}": F.coalesce(f"share_{axis}", F.lit(rest))})
     weight = F.when(F.col("n") > 0, F.col("factor")).otherwise(1.0)
     raked = rake(stored(cells, "cells"), list(targets))
-    weights = raked.select(*keys, F.struct(*targets, weight.alias("weight")).alias("_cell"))
+    weights = raked.select(*keys, F.struct(*targets, weight.alias("weight")).alias(free))
     weights = small_side(weights, 64 + 2 * sum((F.octet_length(key) for key in keys), F.lit(0)))
 
     draw = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    wanted = F.col("_cell.weight")
-    cell = F.struct(*(F.col(f"_cell.{axis}").alias(axis) for axis in targets), wanted.alias("weight"), F.least(wanted, F.lit(1.0)).alias("probability"),
+    wanted = F.col(f"{free}.weight")
+    cell = F.struct(*(F.col(f"{free}.{axis}").alias(axis) for axis in targets), wanted.alias("weight"), F.least(wanted, F.lit(1.0)).alias("probability"),
                     F.greatest(wanted, F.lit(1.0)).alias("repeats"), (draw < wanted).alias("sampled"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c != "mixing"]
+    kept = [quoted(c) for c in docs.columns if c != "mixing"]
     return docs.drop("mixing").withColumns(keys).join(weights, list(keys)).select(*kept, cell.alias("mixing"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import small_side, stored
+from .frames import sheltered, small_side, stored
 from .words import SPACED, Words, blocks, covered, ngrams, signed, split_words
 
 
@@ -233,6 +233,10 @@ def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_co
     document and take nothing from each other; a row with a null id neither loses nor removes words. An existing
     column ``deduplicated`` is replaced. Ids are integers. An automaton reads at most ``shard_pieces`` pieces of text.
     """
+    return sheltered(docs, [id_col, text_col], "deduplicated", lambda texts: _remove_repeats(texts, n, id_col, text_col, shard_pieces))
+
+
+def _remove_repeats(docs: DataFrame, n: int, id_col: str, text_col: str, shard_pieces: int) -> DataFrame:
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key")).where("id is not null")
     copies = _later_copies(named)
     named = named.join(small_side(copies), ["id", "text_key"], "left_anti")
@@ -250,7 +254,7 @@ def remove_repeats(docs: DataFrame, n: int = 13, id_col: str = "doc_id", text_co
     whole = copies.select("id", "text_key", F.expr(f"array(named_struct('a', 0L, 'b', {_WHOLE}L))").alias("removed_spans"))
     removed = stored(merged.unionAll(whole), "spans")
 
-    out = docs.drop("deduplicated").withColumns({"_key_id": F.col(id_col).cast("long"), "_key_text": F.xxhash64(text_col)})
+    out = docs.withColumns({"_key_id": F.col(id_col).cast("long"), "_key_text": F.xxhash64(text_col)})
     removed = small_side(removed, 16 * F.size("removed_spans")).toDF("_key_id", "_key_text", "_spans")
     out = out.join(removed, ["_key_id", "_key_text"], "left").drop("_key_id", "_key_text")
     result = out.drop("_spans").withColumn("deduplicated", F.lit(None).cast("struct<n_words:bigint,n_removed:bigint,text:string>")).schema

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cache
 
 import pyarrow as pa
@@ -15,6 +16,10 @@ from .words import blocks
 #: How texts are cut before byte pairs are merged, as the rank files expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the pattern above takes in one piece; longer runs would exhaust its stack, so they are cut out first.
+BLANK_RUN = 1000
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 
 @cache
 def _encoding(ranks: bytes):
@@ -24,6 +29,19 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=pairs, special_tokens={})
 
 
+def count_tokens(text: str, encoding, blank_run: int = BLANK_RUN) -> int:
+    """Tokens of a text, whatever the length of its blank stretches.
+
+    White space before a word is one piece without its last character, which goes with the word, so the text can be cut there.
+    """
+    total, at = 0, 0
+    for run in re.finditer(f"[{_BLANK}]{{{blank_run},}}", text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -34,9 +52,9 @@ def token_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") -> D
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        encode = _encoding(shared.value).encode_ordinary
+        encoding = _encoding(shared.value)
         for batch in blocks(batches, "text"):
-            yield pa.record_batch([pa.array([len(encode(t)) if t else 0 for t in batch.column("text").to_pylist()], pa.int64())], ["n_tokens"])
+            yield pa.record_batch([pa.array([count_tokens(t, encoding) if t else 0 for t in batch.column("text").to_pylist()], pa.int64())], ["n_tokens"])
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "n_tokens long")
 

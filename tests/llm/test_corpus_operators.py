@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulsewatch.llm import archive_conversion, benchmark_decontamination, domain_rules, license_scan, quality_classifier, sharding, source_mixing, substring_dedup, token_counts
+from pulsewatch.llm import archive_conversion, benchmark_decontamination, domain_rules, jaccard_join, license_scan, quality_classifier, sharding, source_mixing, substring_dedup, token_counts
 
 SCHEMA = "doc_id long, text string, words string, key string"
 
@@ -65,6 +65,16 @@ def test_license_notices(spark):
     assert {g[6] for g in got[3:]} == {"", "gpl-3"}
 
 
+def test_usual_file_headers(spark):
+    """The program's name is made up."""
+    header = ("This file is part of Foo. Foo is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+    rows = [(1, header.format("General")), (2, header.format("Lesser General")), (3, isc), (4, "free software for the public, as published by the foundation")]
+    got = {r.doc_id: r.license.labels for r in license_scan.scan(_docs(spark, rows)).collect()}
+    assert got == {1: "gpl-family", 2: "gpl-family", 3: "isc", 4: ""}
+
+
 def test_surface_rules_and_wording(spark):
     good = " ".join(f"plain{k % 25} text{k}" for k in range(40))
     bad = " ".join(f"#{k % 25}$ ***{k}" for k in range(40))
@@ -101,6 +111,12 @@ def test_ordinal_model_on_held_out_rows(spark):
     assert len(graded) == 302 and np.mean(right) > 0.95
 
 
+def test_no_ratings_no_grades(spark):
+    docs = _docs(spark, [(1, "text"), (2, None)])
+    model = quality_classifier.fit(docs, docs.select("doc_id", F.lit(None).alias("grade")), 3)
+    assert model is None and all(r.quality.p_top is None for r in quality_classifier.grade(docs, model).collect())
+
+
 def test_mixture_meets_targets(spark):
     totals = np.array([[900.0, 50.0], [30.0, 20.0]])
     shares = [0.5, 0.5], [0.7, 0.3]
@@ -150,6 +166,34 @@ def test_slots_move_only_as_needed():
     assert set(sharding.rebalance(grown, sizes, 8).values()) == set(range(8))
 
 
+def test_stored_map_is_edited(spark, tmp_path):
+    docs, folder = _docs(spark, [(i, "text " * (i % 9)) for i in range(3000)]), str(tmp_path / "map")
+    first = {r.slot: r.shard for r in sharding.keep_map(docs, folder, 4).collect()}
+    assert {r.slot: r.shard for r in sharding.keep_map(docs, folder, 4).collect()} == first
+    grown = {r.slot: r.shard for r in sharding.keep_map(docs, folder, 5).collect()}
+    assert [p.name for p in sorted((tmp_path / "map").glob("version=*"))] == ["version=1", "version=2"]
+    used = {r[0] for r in docs.select(sharding.virtual_slot(F.col("doc_id"))).distinct().collect()}
+    assert set(grown.values()) == set(range(5)) and sum(grown[s] != first[s] for s in used) < len(used) / 3
+    loads = sharding.place(docs, sharding.load_map(spark, folder)).groupBy("shard").agg(F.sum(sharding.text_bytes(F.col("text"))).alias("b")).toPandas()["b"]
+    assert loads.max() < 1.05 * loads.mean()
+
+
+def test_long_blank_stretches_count_like_short_ones():
+    import base64
+
+    import tiktoken
+
+    # A made-up rank file: all bytes, and stretches of two, four and eight spaces.
+    tokens = [bytes([b]) for b in range(256)] + [b" " * n for n in (2, 4, 8)]
+    encoding = token_counts._encoding(b"\n".join(base64.b64encode(t) + b" %d" % k for k, t in enumerate(tokens)))
+    assert isinstance(encoding, tiktoken.Encoding)
+    rng = random.Random(1)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "'s", "1", ".", " " * rng.randrange(1, 30), "\n", "\u2003", "é"]) for _ in range(20))
+        assert token_counts.count_tokens(text, encoding, 3) == len(encoding.encode_ordinary(text))
+    assert token_counts.count_tokens("a" + " " * 2_000_000 + "b", encoding) == 250_005
+
+
 def test_length_sums(spark):
     lengths = [0, 0, 3, 5, 5, 12]
     histogram = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).cache()
@@ -175,3 +219,25 @@ def test_archive_round_trip(spark, tmp_path, version):
     assert rows[0].refers_to == rows[2].record_id and rows[0].url == "http://a/0 b"
     assert [r.payload_bytes for r in rows] == [len(b) for b in bodies]
     assert rows[1].payload_digest == archive_conversion.digest(b"") and hashlib.sha1(b"").hexdigest()[:4] == "da39"
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["a.b", "_found", "_key", "_spans", "_known_id", "_before", "_within", "carried_columns", "id", "words", "size", "n", "label", "weight", "row", "`q`"]
+    texts = [(1, "under the mit license " * 9), (2, "under the mit license " * 9), (None, None), (3, "")]
+    docs = spark.createDataFrame([(i, *names, t) for i, t in texts], ["doc_id", *names, "text"])
+    bench = spark.createDataFrame([("x", "no such words")], "item_id string, text string")
+    model = quality_classifier.fit(docs, docs.select("doc_id", F.lit(1).alias("grade")), 3)
+    axes = {"source": F.col("label")}
+    placed = sharding.place(docs, spark.createDataFrame([(k, k % 2) for k in range(sharding.VIRTUAL_SLOTS)], "slot int, shard int"))
+    results = {
+        "license": license_scan.scan(docs), "leak": benchmark_decontamination.scan(docs, bench), "quality": quality_classifier.grade(docs, model),
+        "deduplicated": substring_dedup.remove_repeats(docs), "place_in_shard": sharding.number_in_shard(placed, ["doc_id"]),
+        "mixing": source_mixing.mix(docs, {"source": (axes["source"], source_mixing.tempered_shares(docs, axes, 0.5)["source"])}),
+        None: benchmark_decontamination.cut_contaminated(docs, bench),
+    }
+    for added, result in results.items():
+        rows = result.collect()
+        assert len(rows) == 4 and all([r[c] for c in names] == names for r in rows), added
+        assert added is None or added in result.columns
+    kept = jaccard_join.keep_one_per_group(docs)
+    assert kept.columns == docs.columns and kept.count() == 3

@@ -83,6 +83,6 @@ def test_documents_that_share_common_passages(spark):
         rows.append((i, " ".join(words), "own"))
         if i % 4 == 0:
             rows.append((100 + i, _edited(words, rng, rng.choice([3, 8, 12])), "own"))
-    got = {r.id: r.component_id for r in similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect()}
-    want = _expected(rows)
-    assert got == {i: want[i] for i in got} and len(set(got.values())) < len(got)
+    got = {r.id: (r.n_shingles, r.component_id) for r in similar_groups(spark.createDataFrame(rows, SCHEMA).repartition(7)).collect()}
+    assert got == _expected(rows)
+    assert len({group for _, group in got.values()}) < len(got)
