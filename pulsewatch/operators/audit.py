@@ -91,5 +91,5 @@ def dead_letter_recovery(messages: DataFrame) -> DataFrame:
         CASE WHEN name = 'source' AND new_source is not null THEN cast(new_source as variant)
              WHEN name = 'event_ts' AND new_event_ts is not null THEN cast(new_event_ts as variant) ELSE x END))""")
     again = mended.withColumn("repaired", changed).where("size(repaired) > 0").withColumn("value", F.encode(payload, "UTF-8"))
-    fixed = I.silver_from_parsed(I.parse_messages(again.select("key", "value", "topic", "partition", "offset", "timestamp", "repaired"), keep=("repaired",)), keep=("repaired",))
+    fixed = I.silver_from_parsed(I.parse_messages(again.select("key", "value", "topic", "partition", "offset", "timestamp", "repaired"), keep=("repaired",)), (*I.SILVER_COLUMNS, "repaired"))
     return fixed.join(stored, "event_id", "left_anti").select(*I.SILVER_COLUMNS, "repaired")

@@ -150,7 +150,7 @@ def parse_messages(messages: DataFrame, sources: tuple[SourceSpec, ...] = SOURCE
     )
 
 
-def _kept_above_parse(condition: Column) -> Column:
+def kept_above_parse(condition: Column) -> Column:
     """A filter condition that stays above the parse projection.
 
     Pushed below it, the filter would have the parse inlined into every field
@@ -161,11 +161,11 @@ def _kept_above_parse(condition: Column) -> Column:
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(_kept_above_parse(F.col("reason").isNull()))
+    return parsed.where(kept_above_parse(F.col("reason").isNull()))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(_kept_above_parse(F.col("reason").isNotNull()))
+    return parsed.where(kept_above_parse(F.col("reason").isNotNull()))
 
 
 def bronze_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -187,23 +187,22 @@ def validate_events(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).select(*POSITION_COLUMNS, "reason").dropDuplicates(list(POSITION_COLUMNS))
 
 
-def silver_from_parsed(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """First valid arrival per event id, in arrival order (timestamp, partition, offset), with the columns in ``keep``."""
-    valid = valid_rows(parsed)
-    row = F.struct(
-        F.col("sv_source").alias("source"), F.col("event_ts").alias("event_ts"),
-        F.col("sv_key").alias("key"), F.col("sv_value").alias("value"),
-        F.col("attributes_json").alias("attributes_json"), F.col("timestamp").alias("ingest_ts"), *keep,
-    )
+def silver_from_parsed(parsed: DataFrame, columns: tuple[str, ...] = SILVER_COLUMNS) -> DataFrame:
+    """First valid arrival per event id, in arrival order (timestamp, partition, offset).
+
+    Of ``columns`` only those named are shuffled with the ids; further columns that the parse kept can be named too.
+    """
+    parsed_as = {"source": "sv_source", "key": "sv_key", "value": "sv_value", "ingest_ts": "timestamp"}
+    others = [c for c in columns if c != "event_id"]
+    row = F.struct(*[F.col(parsed_as.get(c, c)).alias(c) for c in others])
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    first = valid.groupBy(F.col("sv_event_id").alias("event_id")).agg(F.min_by(row, order).alias("r"))
-    return first.select("event_id", "r.source", "r.event_ts", "r.key", "r.value", "r.attributes_json", "r.ingest_ts",
-                        *[f"r.{c}" for c in keep])
+    first = valid_rows(parsed).groupBy(F.col("sv_event_id").alias("event_id")).agg(F.min_by(row, order).alias("r"))
+    return first.select(*["event_id" if c == "event_id" else f"r.{c}" for c in columns])
 
 
-def silver_ingest(messages: DataFrame) -> DataFrame:
+def silver_ingest(messages: DataFrame, columns: tuple[str, ...] = SILVER_COLUMNS) -> DataFrame:
     """The clean silver table: one row per event id, first valid arrival wins."""
-    return silver_from_parsed(parse_messages(messages))
+    return silver_from_parsed(parse_messages(messages), columns)
 
 
 def dead_letters_from_parsed(parsed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ..config import (DQ_DUPLICATE_RATE, DQ_LATE_RATE, DQ_LATE_SECONDS, DQ_MAX_K
                       DQ_RANGE_RATE, SOURCES, SourceSpec)
 from ..functions.ids import stable_uuid
 from ..functions.timefn import MICROS_PER_SECOND, floor_ts, micros_between, parse_instant, ts_literal
+from .ingest import kept_above_parse
 from .latest import latest_per_key, top_ranked
 
 CHECK_NULLS = "required_fields_not_null"
@@ -187,7 +188,7 @@ def dq_prevalidation(parsed: DataFrame, start, as_of, window_minutes: int = 5,
     spark = parsed.sparkSession
     width = window_minutes * 60
     names = [s.name for s in sources]
-    rows = (parsed.where(F.col("env_source").isin(names))
+    rows = (parsed.where(kept_above_parse(F.col("env_source").isin(names)))
             .dropDuplicates(["topic", "partition", "offset"])
             .where((F.col("timestamp") >= ts_literal(start)) & (F.col("timestamp") < ts_literal(as_of)))
             .select(floor_ts(F.col("timestamp"), width).alias("window_start"), F.col("env_source").alias("source"),

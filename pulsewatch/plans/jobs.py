@@ -11,7 +11,6 @@ the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF
 from ..operators import audit as AU
@@ -35,8 +34,13 @@ from . import writers as W
 DEFAULT_HISTORY_START = "2024-05-06 00:00:00"
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.silver_ingest(read_raw(spark, data_dir))
+#: What rollups and detectors need of an event.
+POINT = ("event_id", "source", "key", "event_ts", "value")
+
+
+def _silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Silver rows of the landed topic; with ``columns``, only those are shuffled to find each event's first arrival."""
+    return I.silver_ingest(read_raw(spark, data_dir), columns or I.SILVER_COLUMNS)
 
 
 def _alerts(spark, data_dir):
@@ -47,10 +51,16 @@ def _dq(spark, data_dir):
     return read_history(spark, data_dir, "dq_history")
 
 
-def _saved(rows: DataFrame, lake: str | None, label: str, save) -> DataFrame:
-    """Compute the rows once, let ``save(rows, lake)`` store them, and return them."""
-    rows = written(rows, label)
-    save(rows, lake or new_run_dir(rows.sparkSession, label))
+def _saved(rows: DataFrame, lake: str | None, name: str, save) -> DataFrame:
+    """Let ``save(rows, lake)`` store the rows in table ``name`` and return them, computed once."""
+    if lake is None:
+        # Nothing else is in a new folder, so the stored table is the result.
+        lake = new_run_dir(rows.sparkSession, name)
+        save(rows, lake)
+        path = W.table(lake, name)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns) if sinks.table_exists(rows.sparkSession, path) else rows.limit(0)
+    rows = written(rows, name)
+    save(rows, lake)
     return rows
 
 
@@ -79,14 +89,16 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_republish(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Send every rejected message once to the ``dead_letter_topic`` folder of ``lake``; returns the messages."""
     dead = I.dead_letters_from_parsed(I.parse_messages(read_raw(spark, data_dir)))
-    sent = _saved(dead, lake, "dead-letters", lambda rows, to: sinks.republish_dead_letters(rows, W.table(to, "dead_letter_topic")))
+    sent = _saved(dead.select("value", *sinks.DEAD_POSITION), lake, "dead_letter_topic",
+                  lambda rows, to: sinks.republish_dead_letters(rows, W.table(to, "dead_letter_topic")))
     return I.dead_letter_messages(sent)
 
 
 def dead_letter_recovery(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Mend rejected messages and insert those that now pass into silver."""
-    return _saved(AU.dead_letter_recovery(read_raw(spark, data_dir)), lake, "recovered",
-                  lambda rows, to: W.insert_silver(rows.drop("repaired"), to))
+    rows = written(AU.dead_letter_recovery(read_raw(spark, data_dir)), "recovered")
+    W.insert_silver(rows.drop("repaired"), lake or new_run_dir(spark, "recovered"))
+    return rows
 
 
 def silver_replay_from_bronze(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
@@ -111,33 +123,33 @@ def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # Rollups
 
 def minute_aggregates(spark: SparkSession, data_dir: str, width_seconds: int = 60) -> DataFrame:
-    return A.minute_aggregates(_silver(spark, data_dir), width_seconds)
+    return A.minute_aggregates(_silver(spark, data_dir, *POINT), width_seconds)
 
 
 def batch_recompute(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6.0) -> DataFrame:
-    return A.batch_recompute(_silver(spark, data_dir), as_of, hours)
+    return A.batch_recompute(_silver(spark, data_dir, *POINT), as_of, hours)
 
 
 def throughput(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
-    return A.throughput(_silver(spark, data_dir), minutes)
+    return A.throughput(_silver(spark, data_dir, "event_id", "source", "event_ts"), minutes)
 
 
 def latency_stats(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
-    return A.latency_stats(_silver(spark, data_dir), minutes)
+    return A.latency_stats(_silver(spark, data_dir, "event_id", "source", "event_ts", "ingest_ts"), minutes)
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
-    return A.latency_quantiles_approx(_silver(spark, data_dir), minutes)
+    return A.latency_quantiles_approx(_silver(spark, data_dir, "event_id", "source", "event_ts", "ingest_ts"), minutes)
 
 
 # Data quality
 
 def dq_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return Q.dq_run(_silver(spark, data_dir), as_of)
+    return Q.dq_run(_silver(spark, data_dir, *POINT, "ingest_ts"), as_of)
 
 
 def dq_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start=DEFAULT_HISTORY_START, lake: str | None = None) -> DataFrame:
-    return _saved(Q.dq_backfill(_silver(spark, data_dir), start, as_of), lake, "dq-backfill",
+    return _saved(Q.dq_backfill(_silver(spark, data_dir, *POINT, "ingest_ts"), start, as_of), lake, "dq_results",
                   lambda rows, to: sinks.append_log(rows, W.table(to, "dq_results"), ["run_id", "check_name"]))
 
 
@@ -177,59 +189,59 @@ def dq_recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # Series and detectors
 
 def ewma_zscores(spark: SparkSession, data_dir: str, span: float = 20.0) -> DataFrame:
-    return S.ewma_zscores(_silver(spark, data_dir), span)
+    return S.ewma_zscores(_silver(spark, data_dir, *POINT), span)
 
 
 def ewma_prior_zscores(spark: SparkSession, data_dir: str, span: float = 20.0) -> DataFrame:
-    return S.ewma_prior_zscores(_silver(spark, data_dir), span)
+    return S.ewma_prior_zscores(_silver(spark, data_dir, *POINT), span)
 
 
 def series_tail(spark: SparkSession, data_dir: str, min_points: int = 30, n: int = 20) -> DataFrame:
-    return S.series_tail(_silver(spark, data_dir), min_points, n)
+    return S.series_tail(_silver(spark, data_dir, *POINT), min_points, n)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.rolling_features(_silver(spark, data_dir))
+    return S.rolling_features(_silver(spark, data_dir, *POINT))
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.alert_cooldown(_silver(spark, data_dir), _alerts(spark, data_dir))
+    return D.alert_cooldown(_silver(spark, data_dir, *POINT), _alerts(spark, data_dir))
 
 
 def detect_ewma(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return D.detect_ewma(_silver(spark, data_dir), _alerts(spark, data_dir), as_of)
+    return D.detect_ewma(_silver(spark, data_dir, *POINT), _alerts(spark, data_dir), as_of)
 
 
 def ewma_backfill(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    return _saved(D.ewma_backfill(_silver(spark, data_dir)), lake, "ewma-backfill", _save_alerts)
+    return _saved(D.ewma_backfill(_silver(spark, data_dir, *POINT)), lake, "alerts", _save_alerts)
 
 
 def percentile_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.percentile_cut_standin(_silver(spark, data_dir))
+    return D.percentile_cut_standin(_silver(spark, data_dir, *POINT))
 
 
 def explain_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.explain_anomaly(_silver(spark, data_dir))
+    return D.explain_anomaly(_silver(spark, data_dir, *POINT))
 
 
 def iforest_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return FO.iforest_scores(_silver(spark, data_dir), as_of).select("event_id", "source", "key", "event_ts", "score")
+    return FO.iforest_scores(_silver(spark, data_dir, *POINT), as_of).select("event_id", "source", "key", "event_ts", "score")
 
 
 def detect_iforest(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return FO.detect_iforest(_silver(spark, data_dir), _alerts(spark, data_dir), as_of)
+    return FO.detect_iforest(_silver(spark, data_dir, *POINT), _alerts(spark, data_dir), as_of)
 
 
 def iforest_backfill(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    return _saved(FO.iforest_backfill(_silver(spark, data_dir)), lake, "iforest-backfill", _save_alerts)
+    return _saved(FO.iforest_backfill(_silver(spark, data_dir, *POINT)), lake, "alerts", _save_alerts)
 
 
 def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.value_drift(_silver(spark, data_dir))
+    return T.value_drift(_silver(spark, data_dir, *POINT))
 
 
 def social_price_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.social_price_lead(_silver(spark, data_dir))
+    return T.social_price_lead(_silver(spark, data_dir, *POINT))
 
 
 def alert_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,23 +325,24 @@ def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reconciliation
 
 def reconcile_stream_batch(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6.0) -> DataFrame:
-    return R.reconcile(_silver(spark, data_dir), _dq(spark, data_dir), as_of, hours)
+    return R.reconcile(_silver(spark, data_dir, *POINT, "ingest_ts"), _dq(spark, data_dir), as_of, hours)
 
 
 def reconcile_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return R.reconcile(_silver(spark, data_dir), _dq(spark, data_dir), as_of, None)
+    return R.reconcile(_silver(spark, data_dir, *POINT, "ingest_ts"), _dq(spark, data_dir), as_of, None)
 
 
 def reconcile_stored(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lake: str | None = None) -> DataFrame:
     """Compare the stored minute aggregates of stream and batch, and upsert the comparison table."""
     rows = R.reconcile_stored(*_aggregates(spark, data_dir), _dq(spark, data_dir), as_of)
-    return _saved(rows, lake, "comparison", W.store_comparison)
+    return _saved(rows, lake, "stream_batch_comparison", W.store_comparison)
 
 
 def repair_gold(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Fill the holes of the stored stream aggregates from the batch aggregates, and upsert the gold table."""
-    return _saved(R.repair_gold(*_aggregates(spark, data_dir)), lake, "repaired",
-                  lambda rows, to: W.store_gold(rows.drop("taken_from", "stream_count"), to))
+    rows = written(R.repair_gold(*_aggregates(spark, data_dir)), "repaired")
+    W.store_gold(rows.drop("taken_from", "stream_count"), lake or new_run_dir(spark, "repaired"))
+    return rows
 
 
 def _aggregates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -337,7 +350,7 @@ def _aggregates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def root_cause_tags(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, hours: float = 6.0) -> DataFrame:
-    silver = _silver(spark, data_dir)
+    silver = _silver(spark, data_dir, *POINT, "ingest_ts")
     start = A.batch_window_start(as_of, hours)
     pairs = R.paired_sides(silver, 120.0, 60, start, as_of)
     tagged = R.root_cause_tags(R.reconcile_diffs(pairs), Q.dq_status_pivot(_dq(spark, data_dir)), as_of)
@@ -378,12 +391,12 @@ def kpi_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def recent_aggregates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return V.recent_aggregates(A.minute_aggregates(_silver(spark, data_dir)), as_of)
+    return V.recent_aggregates(A.minute_aggregates(_silver(spark, data_dir, *POINT)), as_of)
 
 
 def key_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, source: str = "stock",
                key: str = "QOVRA") -> DataFrame:
-    return V.key_series(A.minute_aggregates(_silver(spark, data_dir)), as_of, source, key)
+    return V.key_series(A.minute_aggregates(_silver(spark, data_dir, *POINT)), as_of, source, key)
 
 
 def export_results(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "pulsewatch",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session configured the way the operators expect: UTC, ANSI, AQE on, UI off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session configured the way the operators expect: UTC, ANSI, AQE on, UI off.
+
+    Set ``shuffle_partitions`` for small data on one machine; a cluster keeps its own setting.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -19,12 +22,12 @@ def build_session(master: str = "local[*]", app_name: str = "pulsewatch",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for k, v in (extra or {}).items():
+    sized = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    for k, v in (sized | (extra or {})).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -34,14 +37,17 @@ def build_session(master: str = "local[*]", app_name: str = "pulsewatch",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local
-    runs, tests) a fresh folder under the system temp directory is chosen and
-    set, so every later caller in this session sees the same one.
+    Read from ``spark.checkpoint.dir``.  A local session without one gets a
+    fresh folder under the system temp directory, which is set, so every later
+    caller in this session sees the same one.  On a cluster no executor would
+    see the files of another there, so the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="pulsewatch-")

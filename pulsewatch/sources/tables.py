@@ -18,15 +18,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Splits below which a scan may be dealt out anew; at the usual split size that is 2 GB, on a cluster of any size.
+FEW_SPLITS = 16
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a small scan that yields fewer splits than there are cores.
 
     Parsing payloads is the costliest per-row step; a landed table stored as
-    one large row group would otherwise be parsed by a single task.  Large
-    inputs split into many more partitions than cores and pass unchanged.
+    one row group would otherwise be parsed by a single task.  Larger tables
+    are never redistributed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
 
