@@ -42,6 +42,10 @@ class Capture:
     def is_http(self) -> bool:
         return self.block[:5] == b"HTTP/"
 
+    @property
+    def is_description(self) -> bool:
+        return self.url.startswith("filedesc://")
+
     @property
     def head_size(self) -> int:
         """Bytes of the HTTP header with its empty line; 0 for other records."""
@@ -66,28 +70,35 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _header(line: str, fields: list[str]) -> tuple[str, dict[str, str]] | None:
+    """Address and fields of a header line; None if it is none. An address may hold spaces."""
+    parts = line.rsplit(" ", len(fields))
+    named = dict(zip(fields, parts[1:], strict=False))
+    whole = len(named) == len(fields) and named["date"].isdecimal() and named["length"].isdecimal()
+    return (parts[0], named) if whole else None
+
+
 def read_arc(content: bytes) -> Iterator[Capture]:
-    """Captures of an ARC file, compressed or not, after its description. A cut last record is left out."""
+    """The records of an ARC file, compressed or not, its description first. A cut last record is left out.
+
+    A damaged header line costs its own record: reading goes on at the next line that is a header. A file of an unknown version
+    is read as one of version 1.
+    """
     data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
     at, fields = 0, HEADER_FIELDS[1]
-    while True:
-        while data[at : at + 1] in (b"\n", b"\r"):
-            at += 1
-        end = data.find(b"\n", at)
-        if end < 0:
-            return
+    while (end := data.find(b"\n", at)) >= 0:
         line = data[at:end].decode("utf-8", "replace").strip()
-        description = line.startswith("filedesc://")
-        if description:
-            fields = HEADER_FIELDS[int(data[end + 1 : end + 2])]
-        # The description's own line is always short in version 1 files and full in version 2 files; an address may hold spaces.
-        parts = line.rsplit(" ", len(fields))
-        named = dict(zip(fields, parts[1:], strict=True))
-        begin, at = end + 1, end + 1 + int(named["length"])
-        if at > len(data):
-            return
-        if not description:
-            yield Capture(parts[0], named["ip"], named["date"], named["type"], data[begin:at])
+        if line.startswith("filedesc://"):
+            version = data[end + 1 : end + 2]
+            fields = HEADER_FIELDS.get(int(version) if version.isdigit() else 1, HEADER_FIELDS[1])
+        found = _header(line, fields)
+        begin, at = end + 1, end + 1
+        if found:
+            url, named = found
+            at += int(named["length"])
+            if at > len(data):
+                return
+            yield Capture(url, named["ip"], named["date"], named["type"], data[begin:at])
 
 
 def _record(fields: dict[str, str], block: bytes) -> bytes:
@@ -96,7 +107,13 @@ def _record(fields: dict[str, str], block: bytes) -> bytes:
 
 
 def to_warc(capture: Capture, original: dict | None) -> bytes:
-    """One compressed WARC record; ``original`` describes the capture that holds the payload if this one does not."""
+    """One compressed WARC record; ``original`` describes the capture that holds the payload if this one does not.
+
+    The description of the ARC file becomes the ``warcinfo`` record of the WARC file.
+    """
+    if capture.is_description:
+        return _record({"WARC-Type": "warcinfo", "WARC-Record-ID": capture.record_id, "WARC-Date": capture.warc_date,
+                        "WARC-Filename": capture.url.removeprefix("filedesc://"), "Content-Type": capture.kind}, capture.block)
     payload = capture.payload
     kind = "revisit" if original else "response" if capture.is_http else "resource"
     fields = {
@@ -109,7 +126,7 @@ def to_warc(capture: Capture, original: dict | None) -> bytes:
 
 
 def convert(archives: DataFrame, folder: str) -> int:
-    """Write a WARC file into ``folder`` for each row ``(archive, content)`` of ARC files, and return the number of records.
+    """Write a WARC file into ``folder`` for each row ``(archive, content)`` of ARC files, and return the number of captures.
 
     ``folder`` must be one that all executors share. A null or empty content gives no file. Archive names must differ.
     """
@@ -117,7 +134,7 @@ def convert(archives: DataFrame, folder: str) -> int:
     def describe(batches):
         for batch in batches:
             for archive, content in zip(batch.column("archive"), batch.column("content"), strict=True):
-                found = [(archive.as_py(), at, digest(c.payload), c.record_id, c.url, c.warc_date) for at, c in enumerate(read_arc(content.as_py() or b""))]
+                found = [(archive.as_py(), at, digest(c.payload), c.record_id, c.url, c.warc_date) for at, c in enumerate(read_arc(content.as_py() or b"")) if not c.is_description]
                 if found:
                     yield pa.record_batch([pa.array(x) for x in zip(*found, strict=True)], ["archive", "at", "digest", "record_id", "url", "warc_date"])
 
@@ -134,14 +151,15 @@ def convert(archives: DataFrame, folder: str) -> int:
         for batch in batches:
             for archive, content, originals in zip(*(batch.column(c) for c in ("archive", "content", "revisits")), strict=True):
                 known = {r["at"]: r for r in originals.as_py() or []}
-                records = [to_warc(capture, known.get(at)) for at, capture in enumerate(read_arc(content.as_py() or b""))]
+                captures = list(read_arc(content.as_py() or b""))
+                records = [to_warc(capture, known.get(at)) for at, capture in enumerate(captures)]
                 if records:
                     name = f"{root}/{hashlib.sha1(archive.as_py().encode()).hexdigest()}"
                     part = f"{name}.{uuid.uuid4().hex}.part"  # a repeated task replaces the whole file
                     with files.open_output_stream(part, compression=None) as out:
                         out.write(b"".join(records))
                     files.move(part, f"{name}.warc.gz")
-                yield pa.record_batch([pa.array([len(records)], pa.int64())], ["n_records"])
+                yield pa.record_batch([pa.array([sum(not c.is_description for c in captures)], pa.int64())], ["n_records"])
 
     joined = archives.select("archive", "content").join(small_side(revisits, 200 * F.size("revisits")), F.expr("archive = of"), "left").drop("of")
     return joined.mapInArrow(write, "n_records long").agg(F.sum("n_records")).first()[0] or 0
@@ -160,7 +178,7 @@ def _members(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the WARC files in a folder. Digests and lengths of stored payloads are computed anew."""
+    """One row per capture in the WARC files of a folder. Digests and lengths of stored payloads are computed anew."""
     names = ["record_id", "record_type", "url", "warc_date", "payload_bytes", "payload_digest", "refers_to", "refers_to_date"]
 
     def run(batches):
@@ -168,6 +186,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             for content in batch.column("content"):
                 rows = []
                 for fields, block in _members(content.as_py()):
+                    if fields["WARC-Type"] == "warcinfo":
+                        continue
                     payload = Capture("", "", "", "", block).payload
                     known = fields["WARC-Type"] == "revisit"
                     rows.append((fields["WARC-Record-ID"], fields["WARC-Type"], fields["WARC-Target-URI"], fields["WARC-Date"],

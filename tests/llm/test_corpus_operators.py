@@ -221,6 +221,18 @@ def test_archive_round_trip(spark, tmp_path, version):
     assert rows[1].payload_digest == archive_conversion.digest(b"") and hashlib.sha1(b"").hexdigest()[:4] == "da39"
 
 
+def test_damaged_archives():
+    """Archives made up for the test: a broken header line, an unknown version, and a description that is kept."""
+    about = b"7 0 Made\nfields\n\n"
+    record = lambda name, body: b"http://a/%s 1.2.3.4 20200101000000 text/plain %d\n%s\n" % (name, len(body), body)
+    content = b"filedesc://a.arc 0.0.0.0 20200101000000 text/plain %d\n" % len(about) + about + record(b"1", b"one")
+    content += b"http://a/2 1.2.3.4 2020 text/plain x\nlost\nlines 12\n" + record(b"3 4", b"three\n\nlines") + b"http://a/5 1.2.3.4 20200101000000 text/plain 99\ncut"
+    found = list(archive_conversion.read_arc(content))
+    assert [(c.url, c.block) for c in found] == [("filedesc://a.arc", about), ("http://a/1", b"one"), ("http://a/3 4", b"three\n\nlines")]
+    info = gzip.decompress(archive_conversion.to_warc(found[0], None))
+    assert info.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and b"WARC-Filename: a.arc" in info and about in info
+
+
 def test_other_columns_may_have_any_name(spark):
     names = ["a.b", "_found", "_key", "_spans", "_known_id", "_before", "_within", "carried_columns", "id", "words", "size", "n", "label", "weight", "row", "`q`"]
     texts = [(1, "under the mit license " * 9), (2, "under the mit license " * 9), (None, None), (3, "")]
