@@ -61,3 +61,24 @@ def social_price_lead(silver: DataFrame, width_minutes: int = 10, most_lag: int
     known = (F.col("pairs") >= 3) & (F.col("range") >= 1e-9)
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))
     return out.select("key", (F.col("lag") * width_minutes).alias("lag_minutes"), "pairs", F.when(known, bounded).alias("correlation"))
+
+
+def hourly_overview(silver: DataFrame, gold: DataFrame, dq: DataFrame, alerts: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row per source and hour with events: its series, minute windows, failed quality windows, alerts, and labelled events caught.
+
+    ``alerts`` are those of one detector. ``truth`` has the labelled events; one is caught if an alert names it.
+    """
+    key = ["source", "hour"]
+
+    def per_hour(rows: DataFrame, column: str, *sums) -> DataFrame:
+        return rows.groupBy("source", floor_ts(F.col(column), 3600).alias("hour")).agg(*sums)
+
+    failed = dq.where("check_name = 'dq_overall_summary' and status = 'FAIL'")
+    named = truth.join(alerts.select("event_id").distinct().withColumn("named", F.lit(True)), "event_id", "left")
+    parts = [per_hour(gold, "window_start", F.count("*").alias("windows")), per_hour(failed, "window_start", F.count("*").alias("dq_failed")),
+             per_hour(alerts, "event_ts", F.count("*").alias("alerts")), per_hour(named, "event_ts", F.count("*").alias("injected"), F.count("named").alias("caught"))]
+    out = per_hour(silver, "event_ts", F.count("*").alias("events"), F.count_distinct("key").alias("series"))
+    for part in parts:
+        out = out.join(part, key, "left")
+    counts = ("windows", "dq_failed", "alerts", "injected", "caught")
+    return out.select(*key, "events", "series", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..config import DEFAULT_AS_OF
+from ..config import DEFAULT_AS_OF, METHOD_EWMA
 from ..operators import audit as AU
 from ..operators import detect as D
 from ..operators import evaluate as E
@@ -142,6 +142,25 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str, minutes: int =
     return A.latency_quantiles_approx(_silver(spark, data_dir, "event_id", "source", "event_ts", "ingest_ts"), minutes)
 
 
+def rebuild_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, start=DEFAULT_HISTORY_START, lake: str | None = None) -> DataFrame:
+    """Rebuild every table of ``lake`` from the raw topic and report on each source and hour.
+
+    Alerts of both detectors are raised anew and scored against the labels. A rerun adds no rows to any table.
+    """
+    lake = lake or new_run_dir(spark, "history")
+    W.land_topic(spark, data_dir, lake)
+    silver = W.read_silver(spark, lake)
+    W.upsert_gold(spark, lake)
+    sinks.append_log(Q.dq_backfill(silver, start, as_of), W.table(lake, "dq_results"), ["run_id", "check_name"])
+    for alerts in (D.ewma_backfill(silver), FO.iforest_backfill(silver)):
+        _save_alerts(alerts, lake)
+    alerts = spark.read.parquet(W.table(lake, "alerts"))
+    scores = E.evaluation_runs(E.evaluate_windows(silver, alerts, start, as_of, 10), 10)
+    sinks.append_log(scores, W.table(lake, "evaluation_runs"), ["run_id"])
+    return T.hourly_overview(silver, spark.read.parquet(W.table(lake, "gold")), spark.read.parquet(W.table(lake, "dq_results")),
+                             alerts.where(f"method = '{METHOD_EWMA}'"), E.ground_truth(silver))
+
+
 # Data quality
 
 def dq_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

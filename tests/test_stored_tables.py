@@ -85,3 +85,18 @@ def test_incidents_open_after_five_quiet_minutes(spark):
 def test_stored_comparison_of_a_data_folder(spark, small_dir, tmp_path):
     rows = jobs.reconcile_stored(spark, small_dir, lake=str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/stream_batch_comparison").count() == rows.count() > 0
+
+
+def test_history_is_rebuilt_once(spark, small_dir, tmp_path):
+    lake = str(tmp_path)
+    tables = ("bronze", "silver", "dlq", "gold", "dq_results", "alerts", "evaluation_runs")
+    sizes = lambda: {name: spark.read.parquet(f"{lake}/{name}").count() for name in tables}
+    report = jobs.rebuild_history(spark, small_dir, lake=lake).toPandas()
+    first = sizes()
+    assert all(first.values())
+    jobs.rebuild_history(spark, small_dir, lake=lake)
+    assert sizes() == first
+    assert report["events"].sum() == first["silver"] and report["windows"].sum() == first["gold"]
+    assert report["alerts"].sum() == spark.read.parquet(f"{lake}/alerts").where("method = 'EWMA_Z'").count()
+    assert report["injected"].sum() == jobs.ground_truth(spark, small_dir).count()
+    assert (report["caught"] <= report[["alerts", "injected"]].min(axis=1)).all()
