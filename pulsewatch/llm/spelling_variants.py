@@ -7,6 +7,8 @@ parts to leave out (partition and enumerate). Words with an equal signature are
 
 One changed letter also leaves the beginning or the end of a word alone. Each signature holds one of the two as well, which
 spreads words made of the same few letters over many keys.
+
+The number of words grows with the corpus, so every join deals both sides out over the tasks; none is sent to the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import discard, small_side, stored
+from .frames import discard, stored
 
 #: Runs of Latin letters.
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -74,7 +76,7 @@ def _signed_words(words: DataFrame, end: int) -> DataFrame:
 def near_words(words: DataFrame, min_letters: int) -> DataFrame:
     """Both directions of every pair of words that one letter sets apart: ``word``, ``n``, ``other`` and ``other_n``."""
     signed = _signed_words(words, min_letters // 2)
-    pairs = signed.join(signed.toDF("signature", "other", "other_n"), "signature").where("word < other and levenshtein(word, other, 1) = 1")
+    pairs = signed.join(signed.toDF("signature", "other", "other_n").hint("merge"), "signature").where("word < other and levenshtein(word, other, 1) = 1")
     pairs = pairs.select("word", "n", "other", "other_n").distinct()
     turned = F.explode(F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))))
     return pairs.select(turned.alias("pair")).select("pair.*")
@@ -85,7 +87,7 @@ def _roots(forms: DataFrame, longest: int) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "roots")
     for _ in range(ceil(log2(longest)) if longest > 1 else 0):
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(reached.join(small_side(further, 64), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
+        moved = stored(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
         discard(reached)
         reached = moved
     return reached
@@ -105,11 +107,11 @@ def variants(occurrences: DataFrame, min_letters: int = 6, min_count: int = 5, r
     words = stored(frequent_words(occurrences, min_letters, min_count, word_col), "words")
     best = F.min(F.struct((-F.col("other_n")).alias("order"), F.col("other").alias("form")))
     near = near_words(words, min_letters).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    known = words.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.expr(f"if(-best.order >= {ratio} * n, best, null)").alias("best"))
+    known = words.join(near.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.expr(f"if(-best.order >= {ratio} * n, best, null)").alias("best"))
     known = stored(known.select("word", "n", "n_near", "best.form", (-F.col("best.order")).alias("form_n")), "spellings")
     least, most = words.agg(F.min("n"), F.max("n")).first()
     # Each step multiplies the number by the ratio, so the number of steps is known.
     longest = 1 + int(log(most / least) / log(ratio)) if least else 1
     roots = _roots(known.where("form is not null"), longest)
     discard(words)
-    return known.join(small_side(roots, 64), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

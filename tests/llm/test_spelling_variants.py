@@ -71,3 +71,9 @@ def test_chains_of_forms_end_at_the_last(spark):
     rows = [(w,) for w, n in counts.items() for _ in range(n)]
     got = {r.word: (r.form, r.root) for r in variants(spark.createDataFrame(rows, "word string"), min_count=1).collect()}
     assert got["aabbbb"] == ("aaabbb", "aaaaaa") and got["aaaaaa"] == (None, "aaaaaa")
+
+
+def test_words_are_never_gathered_for_a_join(spark):
+    rows = [(w,) for w, n in {"aaaaaa": 50, "aaaaab": 5}.items() for _ in range(n)]
+    plan = variants(spark.createDataFrame(rows, "word string"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
