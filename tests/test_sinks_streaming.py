@@ -1,9 +1,11 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsewatch.operators import ingest as I
+from pulsewatch.session import shared_dir
 from pulsewatch.sources import sinks
 from pulsewatch.sources.schemas import ALERT_SCHEMA, MESSAGE_SCHEMA
 from pulsewatch.sources.tables import read_history
@@ -124,3 +126,32 @@ def test_repeated_batch_republishes_each_reject_once(spark, tmp_path):
         SJ.write_silver_batch(batch, silver, dlq, out)
     assert sorted(bytes(r.value) for r in spark.read.parquet(out).collect()) == [b"x y", b"{"]
     assert spark.read.parquet(dlq).count() == 2
+
+
+@pytest.fixture
+def uncached(spark, monkeypatch):
+    """Fail where rows are cached: a task reads a cached block whole, however large the part of the input behind it."""
+    def refuse(*_args):
+        raise AssertionError("rows are cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    before = set(os.listdir(shared_dir(spark)))
+    yield
+    left = {name.split("-")[0] for name in set(os.listdir(shared_dir(spark))) - before}
+    assert not left & {"parsed", "touched"}
+
+
+#: Made up: an event and a message that is not JSON.
+ONE_OF_EACH = ('{"event_id": "a", "source": "stock", "event_ts": "2024-05-07T00:00:00Z", "symbol": "K", "price": 2.5, "volume": 3}', "{")
+
+
+def _messages(spark):
+    return spark.createDataFrame([(None, bytearray(text.encode()), "events", 0, i, datetime(2024, 5, 7)) for i, text in enumerate(ONE_OF_EACH)], MESSAGE_SCHEMA)
+
+
+def test_silver_batch_is_stored_not_cached(spark, tmp_path, uncached):
+    silver, dlq, out = (str(tmp_path / name) for name in ("silver", "dlq", "out"))
+    SJ.write_silver_batch(_messages(spark), silver, dlq, out)
+    assert [r.event_id for r in spark.read.parquet(silver).collect()] == ["a"]
+    assert [(r.error_type, r.payload_json) for r in spark.read.parquet(dlq).collect()] == [("invalid_json", "{")]
+    assert [bytes(r.value) for r in spark.read.parquet(out).collect()] == [b"{"]
