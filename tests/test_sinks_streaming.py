@@ -155,3 +155,11 @@ def test_silver_batch_is_stored_not_cached(spark, tmp_path, uncached):
     assert [r.event_id for r in spark.read.parquet(silver).collect()] == ["a"]
     assert [(r.error_type, r.payload_json) for r in spark.read.parquet(dlq).collect()] == [("invalid_json", "{")]
     assert [bytes(r.value) for r in spark.read.parquet(out).collect()] == [b"{"]
+
+
+def test_gold_batch_is_stored_not_cached(spark, tmp_path, uncached):
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    rows = I.silver_ingest(_messages(spark))
+    rows.withColumn("event_date", F.to_date("event_ts")).write.partitionBy("event_date").parquet(silver)
+    SJ.write_gold_batch(rows, silver, gold)
+    assert [(r.key, r["count"], r.avg_value) for r in spark.read.parquet(gold).collect()] == [("K", 1, 2.5)]
