@@ -163,3 +163,9 @@ def test_gold_batch_is_stored_not_cached(spark, tmp_path, uncached):
     rows.withColumn("event_date", F.to_date("event_ts")).write.partitionBy("event_date").parquet(silver)
     SJ.write_gold_batch(rows, silver, gold)
     assert [(r.key, r["count"], r.avg_value) for r in spark.read.parquet(gold).collect()] == [("K", 1, 2.5)]
+
+
+def test_upsert_caches_no_rows(spark, tmp_path, uncached):
+    for value in (1, 2):
+        sinks.upsert_by_key(spark.createDataFrame([("d", "k", value)], "day string, k string, v int"), str(tmp_path / "t"), ["k"], ["day"])
+    assert [r.v for r in spark.read.parquet(str(tmp_path / "t")).collect()] == [2]
