@@ -24,6 +24,7 @@ from ..operators import quality as Q
 from ..operators import reconcile as R
 from ..operators import rollup as A
 from ..operators.metrics import pipeline_metrics
+from ..session import written_for_now
 from ..sources import sinks
 from ..sources.schemas import ALERT_SCHEMA, BATCH_AGGREGATE_SCHEMA, DQ_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, STORED_DLQ_SCHEMA
 from ..sources.tables import read_raw, time_slice
@@ -55,12 +56,10 @@ def insert_dead_letters(dead: DataFrame, lake: str) -> int:
 
 
 def _split(messages: DataFrame, lake: str) -> dict[str, int]:
-    parsed = I.parse_messages(messages).persist()
-    try:
+    # Stored, not cached: a task reads only the columns that it needs, and no more than a split of a file.
+    with written_for_now(I.for_rejects_only(I.parse_messages(messages), "value"), "parsed") as parsed:
         return {"bronze": insert_bronze(I.bronze_from_parsed(parsed), lake), "silver": insert_silver(I.silver_from_parsed(parsed), lake),
                 "dlq": insert_dead_letters(I.dead_letters_from_parsed(parsed), lake)}
-    finally:
-        parsed.unpersist()
 
 
 def land_topic(spark: SparkSession, data_dir: str, lake: str) -> dict[str, int]:

@@ -26,3 +26,14 @@ def test_reruns_change_nothing(spark, tmp_path, small_dir):
     assert spark.read.parquet(f"{lake}/stream_batch_comparison").count() == n
     assert W.append_pipeline_metrics(spark, lake, as_of) == 4
     assert W.append_pipeline_metrics(spark, lake, as_of) == 0
+
+
+def test_replay_from_bronze_is_stored_not_cached(spark, tmp_path, small_dir, monkeypatch):
+    """A task reads a cached block whole, however large the part of the input behind it."""
+    def refuse(*_args):
+        raise AssertionError("rows are cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    lake = str(tmp_path / "lake")
+    live = W.land_topic(spark, small_dir, lake)
+    assert W.replay_silver(spark, lake).count() == live["silver"]
