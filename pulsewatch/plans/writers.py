@@ -40,24 +40,26 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def insert_bronze(bronze: DataFrame, lake: str) -> int:
+    """Insert messages, at most one for each position in the topic, whose positions bronze does not hold yet."""
     return sinks.insert_if_absent(bronze.withColumn("ingest_date", utc_date(F.col("ingest_ts"))), table(lake, "bronze"),
-                                  list(I.POSITION_COLUMNS), ["ingest_date"])
+                                  list(I.POSITION_COLUMNS), ["ingest_date"], distinct=True)
 
 
 def insert_silver(silver: DataFrame, lake: str) -> int:
-    """Insert events whose ids silver does not hold yet, under any date."""
+    """Insert events, at most one for each id, whose ids silver does not hold yet, under any date."""
     stored = _stored(silver.sparkSession, table(lake, "silver"), SILVER_SCHEMA)
     new = silver.join(stored.select("event_id"), "event_id", "left_anti")
-    return sinks.insert_if_absent(new.withColumn("event_date", utc_date(F.col("event_ts"))), table(lake, "silver"), ["event_id"], ["event_date"])
+    return sinks.insert_if_absent(new.withColumn("event_date", utc_date(F.col("event_ts"))), table(lake, "silver"), ["event_id"], ["event_date"], distinct=True)
 
 
 def insert_dead_letters(dead: DataFrame, lake: str) -> int:
-    return sinks.insert_if_absent(dead.select(*STORED_DLQ_SCHEMA.names), table(lake, "dlq"), sinks.DEAD_POSITION)
+    return sinks.insert_if_absent(dead.select(*STORED_DLQ_SCHEMA.names), table(lake, "dlq"), sinks.DEAD_POSITION, distinct=True)
 
 
 def _split(messages: DataFrame, lake: str) -> dict[str, int]:
     # Stored, not cached: a task reads only the columns that it needs, and no more than a split of a file.
-    with written_for_now(I.for_rejects_only(I.parse_messages(messages), "value"), "parsed") as parsed:
+    parsed = I.for_rejects_only(I.parse_messages(messages), "value").drop("key_bytes", "pre_key", "pre_value")
+    with written_for_now(parsed, "parsed") as parsed:
         return {"bronze": insert_bronze(I.bronze_from_parsed(parsed), lake), "silver": insert_silver(I.silver_from_parsed(parsed), lake),
                 "dlq": insert_dead_letters(I.dead_letters_from_parsed(parsed), lake)}
 

@@ -170,3 +170,10 @@ def test_text_after_the_object_is_invalid_json(spark):
     ends = ["", " \n", " x", "}", ' {"a":1}', ', {"a":1}', ", null", "]", "],"]
     rows = parse_messages(messages(spark, [good + end for end in ends])).orderBy("offset").collect()
     assert [r.reason for r in rows] == [None, None] + ["invalid_json"] * 7
+
+
+def test_the_parse_is_small_enough_to_be_compiled(spark, data_root):
+    """The JVM only interprets a method of more than 8,000 bytes, which doubles the time that a message takes."""
+    parsed = I.parse_messages(spark.read.parquet(f"{data_root}/sf0.001/raw_messages.parquet")).drop("key_bytes", "pre_key", "pre_value")
+    code = parsed._jdf.queryExecution().debug().codegenToSeq()
+    assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) <= 8000
